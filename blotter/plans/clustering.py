@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cluster as C
-from blotter.session import job_dir
+from blotter.session import job_dir, source_tag
 from blotter.sources.tables import distinct_records, read_incident_log
 
 K = 39
@@ -32,7 +32,7 @@ def location_minibatch_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame
 def location_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every located incident with its k-means cluster (k = 39); sizes and centres are written."""
     result = C.kmeans(located(spark, tables_dir), "X", "Y", K, seed=0)
-    out = job_dir(spark, "location_clustering")
+    out = job_dir(spark, "location_clustering", source_tag(tables_dir))
     result.centres.write.mode("overwrite").parquet(f"{out}/centres")
     result.sizes.write.mode("overwrite").parquet(f"{out}/sizes")
     return result.assigned.select("record_id", "X", "Y", "cluster")

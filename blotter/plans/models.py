@@ -14,7 +14,7 @@ from blotter.operators import naive_bayes as NB
 from blotter.operators import text_features as TF
 from blotter.operators import text_prep as TP
 from blotter.plans.text import TRAIN_VOCABULARY_SQL, _LABELLED_SQL
-from blotter.session import job_dir
+from blotter.session import model_dir
 from blotter.sources.tables import distinct_records, read_incident_log
 
 
@@ -43,7 +43,7 @@ def naive_bayes_scored(spark: SparkSession, tables_dir: str, smoothing: float =
     rows = labelled_records(spark, tables_dir)
     model = fit_naive_bayes(rows, smoothing)
     if save_as:
-        path = job_dir(spark, "models", save_as)
+        path = model_dir(spark, tables_dir, save_as)
         model.save(path)
         model = NB.NaiveBayesModel.load(spark, path)
     test = rows.where(~F.col("is_train"))
@@ -191,7 +191,7 @@ def fit_text_model(spark: SparkSession, tables_dir: str, kind: str, features: st
     prep = TP.prepare(distinct_records(read_incident_log(spark, tables_dir)), kind=features)
     pipeline = CL.text_pipeline(prep, CL.fit(prep, kind, **params))
     if save_as:
-        pipeline.write().overwrite().save(job_dir(spark, "models", save_as))
+        pipeline.write().overwrite().save(model_dir(spark, tables_dir, save_as))
     return pipeline, prep
 
 
@@ -237,7 +237,7 @@ def saved_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         pipeline, prep = fit_text_model(spark, tables_dir, kind, "counts", name)
         test = _test_rows(prep)
         before = CL.score(pipeline, test).select("record_id", F.col("predicted").alias("_before"))
-        reloaded = PipelineModel.load(job_dir(spark, "models", name))
+        reloaded = PipelineModel.load(model_dir(spark, tables_dir, name))
         after = CL.score(reloaded, test).select("record_id", "Category", "predicted")
         part = after.join(before, "record_id").select(
             F.lit(name).alias("model"), "record_id", "Category", "predicted",
@@ -247,7 +247,7 @@ def saved_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = fit_naive_bayes(rows)
     test = rows.where(~F.col("is_train"))
     before = NB.predict(fitted, test, "record_id", "terms").select("record_id", F.col("predicted").alias("_before"))
-    path = job_dir(spark, "models", "naive_bayes")
+    path = model_dir(spark, tables_dir, "naive_bayes")
     fitted.save(path)
     after = NB.predict(NB.NaiveBayesModel.load(spark, path), test, "record_id", "terms")
     nb = (test.select("record_id", "Category").join(after.select("record_id", "predicted"), "record_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_event_time, time_of_day
 from blotter.operators import profile as P
 from blotter.operators.rows import with_row_index, zip_rows
-from blotter.session import job_dir
+from blotter.session import job_dir, source_tag
 from blotter.sources.tables import distinct_records, read_incident_log
 
 # Exact-pattern read of Dates in DuckDB, used by the SQL checks below.
@@ -30,7 +30,7 @@ def incident_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the typed table and, as a side output, the rows whose ``Dates``
     cannot be read (with all their original columns). Returns the typed table.
     """
-    out = job_dir(spark, "incident_load")
+    out = job_dir(spark, "incident_load", source_tag(tables_dir))
     typed = _typed(read_incident_log(spark, tables_dir))
     typed.drop("Dates").write.mode("overwrite").parquet(f"{out}/typed")
     (typed.where(~F.col("date_ok"))
@@ -326,7 +326,7 @@ def incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                                F.col("Category"), F.col("PdDistrict"), n=F.col("n"),
                                value=F.col("share")),
     }
-    out = job_dir(spark, "incident_profile")
+    out = job_dir(spark, "incident_profile", source_tag(tables_dir))
     result = None
     for name, df in sections.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")

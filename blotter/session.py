@@ -62,3 +62,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below :func:`shared_dir`."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(posixpath.join(shared_dir(spark), "lineage"))
+
+
+def source_tag(path: str) -> str:
+    """A short stable tag of an input path, to keep outputs of different inputs apart."""
+    import hashlib
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def model_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the job over ``tables_dir`` saves model ``name``."""
+    return job_dir(spark, "models", source_tag(tables_dir), name)
