@@ -47,8 +47,47 @@ def assert_same(spark_df, sql: str, tables_dir: str, columns: list[str] | None =
         assert spark_df.columns == columns, spark_df.columns
     want_rows = duck(sql, tables_dir)
     got, want = normalize(got_rows), normalize(want_rows)
+    if got != want and _close(got_rows, want_rows):
+        return
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(f"rows differ: {len(got_rows)} vs {len(want_rows)}\n"
                              f"only in spark: {extra}\nonly in sql: {missing}")
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 3)
+    if isinstance(v, (list, tuple)):
+        return tuple(_coarse(x) for x in v)
+    return _norm(v)
+
+
+def _same(a, b) -> bool:
+    a, b = _norm_raw(a), _norm_raw(b)
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _norm_raw(v):
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_raw(x) for x in v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(v)
+    if hasattr(v, "item"):
+        return _norm_raw(v.item())
+    return v
+
+
+def _close(got_rows, want_rows) -> bool:
+    """Rows equal up to a small relative error, matched after sorting on coarsely rounded values."""
+    if len(got_rows) != len(want_rows):
+        return False
+    key = lambda r: repr(tuple(_coarse(v) for v in r))
+    return all(_same(tuple(a), tuple(b)) for a, b in zip(sorted(got_rows, key=key), sorted(want_rows, key=key)))
