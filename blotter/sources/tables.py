@@ -87,7 +87,8 @@ def read_incident_csv(spark: SparkSession, path: str,
             for name in INCIDENT_FIELDS])
     return (spark.read.schema(schema)
             .option("header", True).option("escape", '"').option("multiLine", True)
-            .option("mode", "PERMISSIVE")
+            .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
