@@ -61,11 +61,12 @@ def counts_by_month(df: DataFrame, ts: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, count_col: str | None = None) -> DataFrame:
     """Complete ``(row, col, n)`` grid of counts, zeros included; nulls left out.
 
     The column dimension is pivoted (its values are collected once, checked
-    against :data:`MAX_PIVOT_VALUES`) and unpivoted back to long form.
+    against :data:`MAX_PIVOT_VALUES`) and unpivoted back to long form. With
+    ``count_col`` the input is already counted per (row, col) and is summed.
     """
     src = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     values = [r[0] for r in src.select(col).distinct().orderBy(col).limit(MAX_PIVOT_VALUES + 1).collect()]
@@ -73,7 +74,8 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
         raise ValueError(f"crosstab column {col!r} has more than {MAX_PIVOT_VALUES} values")
     if not values:
         return src.select(row, col, F.lit(0).cast("long").alias("n")).limit(0)
-    wide = src.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
+    measure = F.sum(count_col) if count_col else F.count(F.lit(1))
+    wide = src.groupBy(row).pivot(col, values).agg(measure)
     cells = F.array(*[
         F.struct(F.lit(v).alias(col), F.coalesce(wide[i + 1], F.lit(0)).cast("long").alias("n"))
         for i, v in enumerate(values)])
@@ -172,3 +174,22 @@ def describe(df: DataFrame, cols: list[str], exact: bool = True,
                 .otherwise("75%").alias("statistic"), "value")
             out = out.unionByName(q)
     return out
+
+
+def grouped_counts(df: DataFrame, sets: dict[str, list[str]]) -> DataFrame:
+    """Row counts for several groupings in one scan and one shuffle.
+
+    ``sets`` maps a name to the columns of one grouping. The result has one
+    column per distinct grouping column, ``grouping`` (the set's name) and
+    ``n``; a column outside its row's grouping is null. Null values inside a
+    grouping form their own group, as in ``groupBy``.
+    """
+    cols = list(dict.fromkeys(c for group in sets.values() for c in group))
+    gid = F.col("_gid")
+    named = None
+    for name, group in sets.items():
+        bits = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in group)
+        named = (F.when(gid == bits, F.lit(name)) if named is None else named.when(gid == bits, F.lit(name)))
+    counts = df.groupingSets([[F.col(c) for c in group] for group in sets.values()], *cols).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id(*cols).alias("_gid"))
+    return counts.withColumn("grouping", named).drop("_gid")

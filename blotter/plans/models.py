@@ -185,10 +185,18 @@ SELECT predicted, count(*) AS n FROM ({NAIVE_BAYES_PREDICTIONS_SQL}) GROUP BY pr
 """
 
 
+def prepare_features(spark: SparkSession, tables_dir: str, features: str = "counts") -> TP.TextFeatures:
+    """Classifier inputs of the incident table with the prepared rows cached for several fits."""
+    prep = TP.prepare(distinct_records(read_incident_log(spark, tables_dir)), kind=features)
+    prep.data = prep.data.persist()
+    return prep
+
+
 def fit_text_model(spark: SparkSession, tables_dir: str, kind: str, features: str = "counts",
-                   save_as: str | None = None, **params) -> tuple[PipelineModel, TP.TextFeatures]:
+                   save_as: str | None = None, prep: TP.TextFeatures | None = None,
+                   **params) -> tuple[PipelineModel, TP.TextFeatures]:
     """Fit an MLlib classifier on prepared training records; optionally save its pipeline."""
-    prep = TP.prepare(distinct_records(read_incident_log(spark, tables_dir)), kind=features)
+    prep = prep if prep is not None else prepare_features(spark, tables_dir, features)
     pipeline = CL.text_pipeline(prep, CL.fit(prep, kind, **params))
     if save_as:
         pipeline.write().overwrite().save(model_dir(spark, tables_dir, save_as))
@@ -233,8 +241,9 @@ def most_confident_predictions(spark: SparkSession, tables_dir: str) -> DataFram
 def saved_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the three saved classifiers and check they predict what they did before saving."""
     out = None
+    prep = prepare_features(spark, tables_dir)
     for name, kind in [("logistic_regression", "logistic"), ("random_forest", "random_forest")]:
-        pipeline, prep = fit_text_model(spark, tables_dir, kind, "counts", name)
+        pipeline, _ = fit_text_model(spark, tables_dir, kind, "counts", name, prep=prep)
         test = _test_rows(prep)
         before = CL.score(pipeline, test).select("record_id", F.col("predicted").alias("_before"))
         reloaded = PipelineModel.load(model_dir(spark, tables_dir, name))
@@ -266,8 +275,9 @@ def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     c0, c1 = _pair_classes(spark, tables_dir)
     parts = [naive_bayes_scored(spark, tables_dir).select(
         F.lit("naive_bayes").alias("model"), "Category", "predicted")]
+    prep = prepare_features(spark, tables_dir)
     for name, kind in [("logistic_regression", "logistic"), ("random_forest", "random_forest")]:
-        pipeline, prep = fit_text_model(spark, tables_dir, kind, "counts", name)
+        pipeline, _ = fit_text_model(spark, tables_dir, kind, "counts", name, prep=prep)
         parts.append(CL.score(pipeline, _test_rows(prep)).select(F.lit(name).alias("model"), "Category", "predicted"))
     scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
     scored = scored.withColumn("_c0", F.lit(c0).cast("string")).withColumn("_c1", F.lit(c1).cast("string"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_event_time, time_of_day
 from blotter.operators import profile as P
 from blotter.operators.rows import with_row_index, zip_rows
-from blotter.session import job_dir, source_tag
+from blotter.session import ensure_checkpoint_dir, job_dir, source_tag
 from blotter.sources.tables import distinct_records, read_incident_log
 
 # Exact-pattern read of Dates in DuckDB, used by the SQL checks below.
@@ -296,7 +296,25 @@ def incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Sections: shape, summary, category, resolution, top_address, weekday,
     top_category, month, district_share. Columns: section, item, item2, n, value.
+    The frequency sections come from one grouping-sets aggregation (one scan,
+    one shuffle of partial counts), checkpointed and shared by all sections;
+    the coordinate summary needs its own sorted pass for exact quartiles.
     """
+    incidents = read_incident_log(spark, tables_dir)
+    rows = incidents.select("Category", "Resolution", "Address", "DayOfWeek", "PdDistrict",
+                            F.month(parse_event_time(F.col("Dates"))).alias("month"))
+    ensure_checkpoint_dir(spark)
+    counts = P.grouped_counts(rows, {
+        "category": ["Category"], "resolution": ["Resolution"], "address": ["Address"],
+        "weekday": ["DayOfWeek"], "month": ["month"], "district": ["Category", "PdDistrict"],
+    }).checkpoint(eager=True)
+
+    def group(name: str, *cols: str) -> DataFrame:
+        out = counts.where(F.col("grouping") == name)
+        for c in cols:
+            out = out.where(F.col(c).isNotNull())
+        return out.select(*cols, "n")
+
     def long(df: DataFrame, section: str, item, item2=None, n=None, value=None) -> DataFrame:
         lit_null = lambda t: F.lit(None).cast(t)
         return df.select(
@@ -306,25 +324,28 @@ def incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             (n if n is not None else lit_null("bigint")).cast("bigint").alias("n"),
             (value if value is not None else lit_null("double")).cast("double").alias("value"))
 
-    shape = table_shape(spark, tables_dir)
+    shape = counts.where(F.col("grouping") == "category").agg(
+        F.sum("n").alias("n_rows"), F.lit(len(incidents.columns)).alias("n_columns"))
+    top_address = group("address", "Address").orderBy(F.col("n").desc(), "Address").limit(15)
+    top_address = top_address.select("Address", "n", F.row_number().over(
+        Window.orderBy(F.col("n").desc(), "Address")).alias("rank"))
+    top_category = group("category", "Category").orderBy(F.col("n").desc(), "Category").limit(25)
+    grid = P.crosstab(group("district", "Category", "PdDistrict"), "Category", "PdDistrict", count_col="n")
     sections = {
         "shape": long(shape, "shape", F.lit("rows"), n=F.col("n_rows")).unionByName(
             long(shape, "shape", F.lit("columns"), n=F.col("n_columns"))),
         "summary": long(coordinate_summary(spark, tables_dir), "summary", F.col("column"),
                         F.col("statistic"), value=F.col("value")),
-        "category": long(category_counts(spark, tables_dir), "category", F.col("Category"), n=F.col("n")),
-        "resolution": long(resolution_counts(spark, tables_dir), "resolution", F.col("Resolution"),
-                           n=F.col("n")),
-        "top_address": long(top_addresses(spark, tables_dir), "top_address", F.col("Address"),
-                            n=F.col("n"), value=F.col("rank")),
-        "weekday": long(weekday_shares(spark, tables_dir), "weekday", F.col("DayOfWeek"),
+        "category": long(group("category", "Category"), "category", F.col("Category"), n=F.col("n")),
+        "resolution": long(group("resolution", "Resolution"), "resolution", F.col("Resolution"), n=F.col("n")),
+        "top_address": long(top_address, "top_address", F.col("Address"), n=F.col("n"), value=F.col("rank")),
+        "weekday": long(P.with_share(group("weekday", "DayOfWeek")), "weekday", F.col("DayOfWeek"),
                         n=F.col("n"), value=F.col("share")),
-        "top_category": long(top_category_shares(spark, tables_dir), "top_category",
-                             F.col("Category"), n=F.col("n"), value=F.col("share")),
-        "month": long(incidents_by_month(spark, tables_dir), "month", F.col("month"), n=F.col("n")),
-        "district_share": long(category_district_shares(spark, tables_dir), "district_share",
-                               F.col("Category"), F.col("PdDistrict"), n=F.col("n"),
-                               value=F.col("share")),
+        "top_category": long(P.with_share(top_category), "top_category", F.col("Category"),
+                             n=F.col("n"), value=F.col("share")),
+        "month": long(group("month", "month"), "month", F.col("month"), n=F.col("n")),
+        "district_share": long(P.crosstab_shares(grid, "Category"), "district_share", F.col("Category"),
+                               F.col("PdDistrict"), n=F.col("n"), value=F.col("share")),
     }
     out = job_dir(spark, "incident_profile", source_tag(tables_dir))
     result = None

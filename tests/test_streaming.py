@@ -63,3 +63,22 @@ def test_cluster_sizes_sum_to_points(spark, sf0001):
     got = {r["line_id"]: r["s"] for r in sizes.groupBy("line_id").agg(F.sum("n").alias("s")).collect()}
     assert got == want
     assert sizes.where(F.col("n") <= 0).count() == 0
+
+
+def test_restart_picks_up_new_files_without_repeating(spark, odd):
+    import os
+    import tempfile
+
+    lines = read_payload_lines(spark, odd).orderBy("line_id").collect()
+    half = len(lines) // 2
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(tables, "payload_lines.parquet")
+    schema = read_payload_lines(spark, odd).schema
+    spark.createDataFrame(lines[:half], schema).coalesce(1).write.mode("append").parquet(folder)
+    first = J.payload_ingest(spark, tables).select("line_id").distinct().count()
+    spark.createDataFrame(lines[half:], schema).coalesce(1).write.mode("append").parquet(folder)
+    recs = J.payload_ingest(spark, tables)
+    want = PL.ingest_records(read_payload_lines(spark, odd))
+    assert first < want.select("line_id").distinct().count()
+    assert _rows(recs) == _rows(want)
+    assert recs.groupBy("line_id", "position").count().where("count > 1").count() == 0
