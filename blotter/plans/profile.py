@@ -372,3 +372,14 @@ UNION ALL SELECT 'top_category', Category, NULL, n, share FROM tc
 UNION ALL SELECT 'month', CAST(month AS VARCHAR), NULL, n, NULL FROM mon
 UNION ALL SELECT 'district_share', Category, PdDistrict, n, share FROM ds
 """
+
+
+def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record ids exported more than once, with the number of rows each holds."""
+    return (read_incident_log(spark, tables_dir).groupBy("record_id")
+            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+
+
+REPEATED_RECORDS_SQL = """
+SELECT record_id, count(*) AS copies FROM incident_log GROUP BY record_id HAVING count(*) > 1
+"""

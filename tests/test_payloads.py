@@ -115,3 +115,11 @@ def test_coordinates_cast(spark):
     df = spark.createDataFrame([(" -110.5 ",), ("x",), (None,), ("1e-05",), ("1.5d",)], "t string")
     got = [r[0] for r in df.select(PL.to_number(F.col("t"))).collect()]
     assert got == [-110.5, None, None, 1e-05, None]
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_replays_match_sql(spark, which):
+    import os
+    from tests.compare import assert_same
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same(J.payload_replays(spark, tables), J.PAYLOAD_REPLAYS_SQL, tables)

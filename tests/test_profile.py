@@ -29,6 +29,7 @@ CASES = [
     ("row_index", ["row_idx", "record_id"]),
     ("zip_cluster_rows", ["row_idx", "X", "Y", "label"]),
     ("incident_profile", ["section", "item", "item2", "n", "value"]),
+    ("repeated_records", ["record_id", "copies"]),
 ]
 
 
