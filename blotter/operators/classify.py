@@ -20,6 +20,7 @@ from blotter.operators import text_features as TF
 from blotter.operators.text_prep import TextFeatures
 
 FOREST_SEED = 42
+FOREST_NODE_MEMORY_MB = 1024
 
 _STOP = ", ".join(f"'{w}'" for w in STOP_WORDS)
 TERMS_STATEMENT = (
@@ -42,8 +43,12 @@ def estimator(kind: str, **params):
     if kind == "naive_bayes":
         return NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", **merged)
     if kind == "random_forest":
+        # A larger per-pass node budget and cached node ids cut the number of
+        # passes over the data for deep, many-tree forests; they do not change
+        # what is fitted.
         return RandomForestClassifier(featuresCol="features", labelCol="label", impurity="gini",
-                                      seed=FOREST_SEED, **merged)
+                                      seed=FOREST_SEED, maxMemoryInMB=FOREST_NODE_MEMORY_MB,
+                                      cacheNodeIds=True, **merged)
     raise ValueError(f"unknown classifier {kind!r}")
 
 

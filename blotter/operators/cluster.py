@@ -4,9 +4,10 @@ Full-batch k-means is MLlib's (k-means|| start, Lloyd iterations run until
 no centre moves). Mini-batch k-means draws all of its small per-step samples
 in one bounded top-k pass and updates the k centres on the driver; every
 point is then assigned on the executors. Per-group k-means (one model per
-stream batch) runs Lloyd iterations as grouped aggregations, with the centre
-table checkpointed each round. Nearest-centre assignment compares a point
-with its group's (at most k) centres inside the row, so no pairs are emitted.
+stream batch, each batch bounded in size) runs each group's iterations in one
+pandas call, with the groups spread over tasks. Nearest-centre assignment
+compares a point with the (at most k) centres inside the row, so no pairs
+are emitted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.session import ensure_checkpoint_dir
 
 # Largest centre list compared inside each row.
 MAX_CENTRES = 10_000
@@ -124,39 +124,42 @@ def minibatch_kmeans(points: DataFrame, x: str, y: str, key: str, k: int, batch_
     return _finish(assigned, x, y, [])
 
 
+def _lloyd(points: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
+    """Cluster ids 0.. of Lloyd's k-means from k distinct points drawn with ``seed``."""
+    uniq = np.unique(points, axis=0)
+    centres = uniq[np.random.default_rng(seed).permutation(len(uniq))[:k]]
+    labels = np.zeros(len(points), dtype=np.int64)
+    for _ in range(max_iter):
+        labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        used = np.unique(labels)
+        new = np.array([points[labels == c].mean(axis=0) for c in used])
+        if len(used) == len(centres) and np.array_equal(new, centres):
+            break
+        centres = new
+    labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    return np.unique(labels, return_inverse=True)[1]
+
+
 def grouped_kmeans(points: DataFrame, x: str, y: str, group_cols: list[str], k: int,
-                   seed: int = 0, max_iter: int = 100) -> Clustering:
-    """Independent k-means per group, all groups advancing together.
-
-    Start: each group's first k distinct points in a seeded hash order.
-    Each round assigns every point to its group's nearest centre (the group's
-    centres travel as one array per group) and replaces the centres by the
-    means; rounds stop when no group's centres change. Centres without points
-    disappear, so a group never has more centres than distinct points.
+                   seed: int = 0, max_iter: int = 300) -> Clustering:
+    """Independent k-means per group (for example one model per stream batch).
+
+    Each group must be small enough for one task (a payload line holds at
+    most a thousand records): its points go to one pandas call, which runs
+    Lloyd's iterations from k distinct points drawn with ``seed`` until the
+    assignment is stable; centres left without points are dropped, so a
+    group never has more centres than distinct points. Spark spreads the
+    groups over tasks.
     """
-    ensure_checkpoint_dir(points.sparkSession)
-    pts = points.persist()
-    first = Window.partitionBy(*group_cols).orderBy(F.xxhash64(F.lit(seed), x, y), x, y)
-    centres = (pts.select(*group_cols, x, y).distinct()
-               .withColumn("cluster", (F.row_number().over(first) - 1).cast("int"))
-               .where(F.col("cluster") < k)
-               .select(*group_cols, "cluster", F.col(x).alias("cx"), F.col(y).alias("cy"))
-               .checkpoint(eager=True))
-
-    def assign_all(c: DataFrame) -> DataFrame:
-        arrays = c.groupBy(*group_cols).agg(
-            F.sort_array(F.collect_list(F.struct("cluster", "cx", "cy"))).alias("_c"))
-        near = nearest(F.col(x), F.col(y), F.col("_c"))
-        return pts.join(arrays, group_cols).withColumn("cluster", near["cluster"]).drop("_c")
+    cols = points.columns
+    schema = points.select(*cols, F.lit(0).cast("int").alias("cluster")).schema
 
-    for _ in range(max_iter):
-        new = (assign_all(centres).groupBy(*group_cols, "cluster")
-               .agg(F.avg(x).alias("cx"), F.avg(y).alias("cy")).checkpoint(eager=True))
-        moved = (new.alias("n").join(centres.alias("o"), [*group_cols, "cluster"], "full")
-                 .where(~(F.col("n.cx").eqNullSafe(F.col("o.cx")) & F.col("n.cy").eqNullSafe(F.col("o.cy"))))
-                 .limit(1).count())
-        centres = new
-        if moved == 0:
-            break
-    result = _finish(assign_all(centres), x, y, group_cols)
-    return result
+    def fit(pdf):
+        pts = pdf[[x, y]].to_numpy(dtype=float)
+        return pdf.assign(cluster=_lloyd(pts, k, seed, max_iter).astype("int32"))
+
+    assigned = points.groupBy(*group_cols).applyInPandas(fit, schema)
+    stats = assigned.groupBy(*group_cols, "cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("center_x"), F.avg(y).alias("center_y"))
+    centres = stats.select(*group_cols, "cluster", "center_x", "center_y", "n")
+    return Clustering(assigned, centres, centres.select(*group_cols, "cluster", "n"))
