@@ -124,22 +124,6 @@ def minibatch_kmeans(points: DataFrame, x: str, y: str, key: str, k: int, batch_
     return _finish(assigned, x, y, [])
 
 
-def _lloyd(points: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
-    """Cluster ids 0.. of Lloyd's k-means from k distinct points drawn with ``seed``."""
-    uniq = np.unique(points, axis=0)
-    centres = uniq[np.random.default_rng(seed).permutation(len(uniq))[:k]]
-    labels = np.zeros(len(points), dtype=np.int64)
-    for _ in range(max_iter):
-        labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        used = np.unique(labels)
-        new = np.array([points[labels == c].mean(axis=0) for c in used])
-        if len(used) == len(centres) and np.array_equal(new, centres):
-            break
-        centres = new
-    labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-    return np.unique(labels, return_inverse=True)[1]
-
-
 def grouped_kmeans(points: DataFrame, x: str, y: str, group_cols: list[str], k: int,
                    seed: int = 0, max_iter: int = 300) -> Clustering:
     """Independent k-means per group (for example one model per stream batch).
@@ -154,6 +138,21 @@ def grouped_kmeans(points: DataFrame, x: str, y: str, group_cols: list[str], k:
     cols = points.columns
     schema = points.select(*cols, F.lit(0).cast("int").alias("cluster")).schema
 
+    # Defined here so that it ships to the Python workers by value.
+    def _lloyd(points: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
+        """Cluster ids 0.. of Lloyd's k-means from k distinct points drawn with ``seed``."""
+        uniq = np.unique(points, axis=0)
+        centres = uniq[np.random.default_rng(seed).permutation(len(uniq))[:k]]
+        for _ in range(max_iter):
+            labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+            used = np.unique(labels)
+            new = np.array([points[labels == c].mean(axis=0) for c in used])
+            if len(used) == len(centres) and np.array_equal(new, centres):
+                break
+            centres = new
+        labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        return np.unique(labels, return_inverse=True)[1]
+
     def fit(pdf):
         pts = pdf[[x, y]].to_numpy(dtype=float)
         return pdf.assign(cluster=_lloyd(pts, k, seed, max_iter).astype("int32"))
