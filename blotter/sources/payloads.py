@@ -44,7 +44,10 @@ def parse_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
     objects; ``{}`` is usable and holds no records.
     """
     parsed = F.from_json(F.col(payload), PAYLOAD_JSON_SCHEMA)
-    out = lines.withColumn("_e", F.map_entries(parsed))
+    # The entries come out of a one-element explode: filters that the
+    # optimizer infers later cannot be pushed below a generator, so each line
+    # is parsed once instead of once per inferred condition.
+    out = lines.select(*lines.columns, F.explode(F.array(F.map_entries(parsed))).alias("_e"))
     ok = F.col("_e").isNotNull() & ~F.exists(F.col("_e"), lambda e: e["value"].isNull())
     return (out.withColumn("line_ok", F.coalesce(ok, F.lit(False)))
             .withColumn("_records", F.when(F.col("line_ok"), collapse_repeated_keys(F.col("_e"))))
