@@ -124,38 +124,67 @@ def minibatch_kmeans(points: DataFrame, x: str, y: str, key: str, k: int, batch_
     return _finish(assigned, x, y, [])
 
 
-def grouped_kmeans(points: DataFrame, x: str, y: str, group_cols: list[str], k: int,
-                   seed: int = 0, max_iter: int = 300) -> Clustering:
-    """Independent k-means per group (for example one model per stream batch).
-
-    Each group must be small enough for one task (a payload line holds at
-    most a thousand records): its points go to one pandas call, which runs
-    Lloyd's iterations from k distinct points drawn with ``seed`` until the
-    assignment is stable; centres left without points are dropped, so a
-    group never has more centres than distinct points. Spark spreads the
-    groups over tasks.
+def local_kmeans():
+    """Numpy k-means routines for one small group of points: ``(lloyd, minibatch)``.
+
+    ``lloyd(points, k, seed)`` runs Lloyd's iterations from k distinct points
+    drawn with ``seed`` until the assignment is stable; ``minibatch(points, k,
+    batch_size, seed)`` runs mini-batch updates (centre = (centre v + S) /
+    (v + m), v += m) from the same kind of start. Both return dense cluster
+    ids 0.. of the points' nearest final centres, so empty centres vanish.
+    They are built inside this function so that they ship to Python workers
+    by value.
     """
-    cols = points.columns
-    schema = points.select(*cols, F.lit(0).cast("int").alias("cluster")).schema
+    def nearest(points, centres):
+        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
 
-    # Defined here so that it ships to the Python workers by value.
-    def _lloyd(points: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
-        """Cluster ids 0.. of Lloyd's k-means from k distinct points drawn with ``seed``."""
+    def start(points, k, rng):
         uniq = np.unique(points, axis=0)
-        centres = uniq[np.random.default_rng(seed).permutation(len(uniq))[:k]]
+        return uniq[rng.permutation(len(uniq))[:k]].copy()
+
+    def lloyd(points, k, seed, max_iter=300):
+        centres = start(points, k, np.random.default_rng(seed))
         for _ in range(max_iter):
-            labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+            labels = nearest(points, centres)
             used = np.unique(labels)
             new = np.array([points[labels == c].mean(axis=0) for c in used])
             if len(used) == len(centres) and np.array_equal(new, centres):
                 break
             centres = new
-        labels = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        return np.unique(labels, return_inverse=True)[1]
+        return np.unique(nearest(points, centres), return_inverse=True)[1]
+
+    def minibatch(points, k, batch_size, seed, steps=200):
+        rng = np.random.default_rng(seed)
+        centres = start(points, k, rng)
+        counts = np.zeros(len(centres))
+        for _ in range(steps):
+            batch = points[rng.integers(0, len(points), size=batch_size)]
+            near = nearest(batch, centres)
+            for c in np.unique(near):
+                members = batch[near == c]
+                centres[c] = (centres[c] * counts[c] + members.sum(axis=0)) / (counts[c] + len(members))
+                counts[c] += len(members)
+        return np.unique(nearest(points, centres), return_inverse=True)[1]
+
+    return lloyd, minibatch
+
+
+def grouped_kmeans(points: DataFrame, x: str, y: str, group_cols: list[str], k: int,
+                   seed: int = 0, max_iter: int = 300) -> Clustering:
+    """Independent k-means per group (for example one model per stream batch).
+
+    Each group must be small enough for one task (a payload line holds at
+    most a thousand records): its points go to one pandas call running
+    :func:`local_kmeans`'s Lloyd iterations. Spark spreads the groups over
+    tasks.
+    """
+    cols = points.columns
+    schema = points.select(*cols, F.lit(0).cast("int").alias("cluster")).schema
+    lloyd, _ = local_kmeans()
 
     def fit(pdf):
         pts = pdf[[x, y]].to_numpy(dtype=float)
-        return pdf.assign(cluster=_lloyd(pts, k, seed, max_iter).astype("int32"))
+        return pdf.assign(cluster=lloyd(pts, k, seed, max_iter).astype("int32"))
 
     assigned = points.groupBy(*group_cols).applyInPandas(fit, schema)
     stats = assigned.groupBy(*group_cols, "cluster").agg(

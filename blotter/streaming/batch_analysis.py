@@ -83,56 +83,48 @@ def cluster_sizes(records: DataFrame, k: int = 39, seed: int = 0) -> DataFrame:
     return C.grouped_kmeans(pts, "X", "Y", LINE, k, seed).sizes
 
 
-def _minibatch_group(k: int, batch_size: int, seed: int, steps: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pts = pdf[["X", "Y"]].to_numpy(dtype=float)
-        rng = np.random.default_rng(seed)
-        uniq = np.unique(pts, axis=0)
-        start = uniq[rng.permutation(len(uniq))[:k]]
-        centres, counts = start.copy(), np.zeros(len(start))
-        for _ in range(steps):
-            batch = pts[rng.integers(0, len(pts), size=batch_size)]
-            nearest = ((batch[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-            for c in np.unique(nearest):
-                members = batch[nearest == c]
-                centres[c] = (centres[c] * counts[c] + members.sum(axis=0)) / (counts[c] + len(members))
-                counts[c] += len(members)
-        nearest = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        used, n = np.unique(nearest, return_counts=True)
-        return pd.DataFrame({"line_id": pdf["line_id"].iloc[0], "cluster": np.arange(len(used), dtype=np.int32),
-                             "n": n.astype(np.int64)})
-    return fit
-
-
-def minibatch_cluster_sizes(records: DataFrame, k: int, batch_size: int, seed: int = 0,
-                            steps: int = 200) -> DataFrame:
+def minibatch_cluster_sizes(records: DataFrame, k: int, batch_size: int, seed: int = 0) -> DataFrame:
     """(line_id, cluster, n) of per-line mini-batch k-means.
 
     One line's points (a bounded number) are handled by one pandas call;
     lines are spread over tasks by Spark.
     """
+    _, minibatch = C.local_kmeans()
     pts = records.where(F.col("X").isNotNull() & F.col("Y").isNotNull()).select("line_id", "X", "Y")
-    return pts.groupBy("line_id").applyInPandas(_minibatch_group(k, batch_size, seed, steps),
-                                                "line_id long, cluster int, n long")
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        labels = minibatch(pdf[["X", "Y"]].to_numpy(dtype=float), k, batch_size, seed)
+        ids, n = np.unique(labels, return_counts=True)
+        return pd.DataFrame({"line_id": pdf["line_id"].iloc[0], "cluster": ids.astype(np.int32),
+                             "n": n.astype(np.int64)})
+
+    return pts.groupBy("line_id").applyInPandas(fit, "line_id long, cluster int, n long")
 
 
 def cluster_sweeps(records: DataFrame) -> DataFrame:
-    """(line_id, param, value, cluster, n) for k 10/20/30, mini-batch sizes 1-5 and seeds 0-4."""
-    pts = records.where(F.col("X").isNotNull() & F.col("Y").isNotNull()).select("line_id", "position", "X", "Y")
-    parts = []
-    for k in (10, 20, 30):
-        parts.append(C.grouped_kmeans(pts, "X", "Y", LINE, k, 0).sizes
-                     .select("line_id", F.lit("k").alias("param"), F.lit(k).alias("value"), "cluster", "n"))
-    for b in range(1, 6):
-        parts.append(minibatch_cluster_sizes(records, 39, b, 0)
-                     .select("line_id", F.lit("batch_size").alias("param"), F.lit(b).alias("value"), "cluster", "n"))
-    for s in range(5):
-        parts.append(C.grouped_kmeans(pts, "X", "Y", LINE, 39, s).sizes
-                     .select("line_id", F.lit("seed").alias("param"), F.lit(s).alias("value"), "cluster", "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(line_id, param, value, cluster, n) for k 10/20/30, mini-batch sizes 1-5 and seeds 0-4.
+
+    All thirteen clusterings of a line run in the same pandas call, so the
+    points are shuffled to their line once.
+    """
+    lloyd, minibatch = C.local_kmeans()
+    pts = records.where(F.col("X").isNotNull() & F.col("Y").isNotNull()).select("line_id", "X", "Y")
+
+    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
+        line_id = pdf["line_id"].iloc[0]
+        xy = pdf[["X", "Y"]].to_numpy(dtype=float)
+        frames = [_sizes(line_id, "k", k, lloyd(xy, k, 0)) for k in (10, 20, 30)]
+        frames += [_sizes(line_id, "batch_size", b, minibatch(xy, 39, b, 0)) for b in range(1, 6)]
+        frames += [_sizes(line_id, "seed", s, lloyd(xy, 39, s)) for s in range(5)]
+        return pd.concat(frames, ignore_index=True)
+
+    def _sizes(line_id, param, value, labels):
+        ids, n = np.unique(labels, return_counts=True)
+        return pd.DataFrame({"line_id": line_id, "param": param, "value": np.int32(value),
+                             "cluster": ids.astype(np.int32), "n": n.astype(np.int64)})
+
+    return pts.groupBy("line_id").applyInPandas(
+        sweep, "line_id long, param string, value int, cluster int, n long")
 
 
 def labelled(records: DataFrame) -> DataFrame:
