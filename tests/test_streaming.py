@@ -82,3 +82,22 @@ def test_restart_picks_up_new_files_without_repeating(spark, odd):
     assert first < want.select("line_id").distinct().count()
     assert _rows(recs) == _rows(want)
     assert recs.groupBy("line_id", "position").count().where("count > 1").count() == 0
+
+
+def test_cluster_sweep_laws(spark):
+    # Made-up points: two lines, one with only three distinct locations.
+    rows = [(1, i, float(i % 9), float(i % 4)) for i in range(60)] + [(2, i, float(i % 3), 1.0) for i in range(12)]
+    recs = spark.createDataFrame(rows, "line_id long, position int, X double, Y double")
+    got = BA.cluster_sweeps(recs).collect()
+    points = {1: 60, 2: 12}
+    distinct = {1: len({(i % 9, i % 4) for i in range(60)}), 2: 3}
+    combos = {}
+    for r in got:
+        combos.setdefault((r["line_id"], r["param"], r["value"]), []).append(r)
+    assert len(combos) == 2 * 13
+    for (line, param, value), rs in combos.items():
+        k = value if param == "k" else 39
+        assert sum(r["n"] for r in rs) == points[line]
+        assert all(r["n"] > 0 for r in rs)
+        assert len(rs) <= min(k, distinct[line])
+        assert sorted(r["cluster"] for r in rs) == list(range(len(rs)))
