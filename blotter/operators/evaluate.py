@@ -42,13 +42,14 @@ def weighted_f1_accuracy(scored: DataFrame, true: str = "Category", pred: str =
     """
     group_cols = group_cols or []
     cls = per_class(confusion(scored, true, pred, group_cols), group_cols).where(F.col("n_true") > 0)
-    p = F.when(F.col("n_predicted") > 0, F.col("correct") / F.col("n_predicted")).otherwise(0.0)
-    r = F.col("correct") / F.col("n_true")
-    f1 = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(0.0)
+    p = F.coalesce(F.try_divide(F.col("correct"), F.col("n_predicted")), F.lit(0.0))
+    r = F.try_divide(F.col("correct"), F.col("n_true"))
+    f1 = F.when(p + r > 0, F.try_divide(2 * p * r, p + r)).otherwise(0.0)
     agg = cls.groupBy(*group_cols).agg(
         F.sum("n_true").alias("n"), F.sum("correct").alias("_c"), F.sum(F.col("n_true") * f1).alias("_w"))
     out = agg.select(*group_cols, F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                     (F.col("_c") / F.col("n")).alias("accuracy"), (F.col("_w") / F.col("n")).alias("weighted_f1"))
+                     F.try_divide(F.col("_c"), F.col("n")).alias("accuracy"),
+                     F.try_divide(F.col("_w"), F.col("n")).alias("weighted_f1"))
     return out
 
 
@@ -82,7 +83,7 @@ def class_scores(scored: DataFrame, true: str = "Category", pred: str = "predict
     cls = per_class(confusion(scored, true, pred, group_cols), group_cols)
     p = F.try_divide(F.col("correct"), F.col("n_predicted"))
     r = F.try_divide(F.col("correct"), F.col("n_true"))
-    f1 = F.when(p.isNull() | r.isNull(), F.lit(None)).when(p + r == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r))
+    f1 = F.when(p.isNull() | r.isNull(), F.lit(None)).when(p + r == 0, F.lit(0.0)).otherwise(F.try_divide(2 * p * r, p + r))
     return cls.select(*group_cols, "class", "n_true", "n_predicted", "correct",
                       p.alias("precision"), r.alias("recall"), f1.alias("f1"))
 

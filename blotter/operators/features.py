@@ -27,7 +27,7 @@ def min_max_scale(df: DataFrame, cols: list[str], suffix: str = "_scaled",
             lo = df.select(F.min(c)).scalar()
             hi = df.select(F.max(c)).scalar()
         out = out.withColumn(c + suffix, F.when(hi == lo, F.lit(0.0))
-                             .otherwise((F.col(c) - lo) / (hi - lo)))
+                             .otherwise(F.try_divide(F.col(c) - lo, hi - lo)))
     return out
 
 
@@ -74,9 +74,9 @@ def chi2_from_long(long: DataFrame, group_cols: list[str] | None = None) -> Data
         F.sum("_f").alias("_o"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group_cols, "feature")
     total_n, total_f = F.sum("_n").over(w), F.sum("_o").over(w)
-    expected = F.col("_n") / total_n * total_f
+    expected = F.try_divide(F.col("_n"), total_n) * total_f
     terms = per_class.select(*group_cols, "feature", total_f.alias("_s"),
-                             (F.pow(F.col("_o") - expected, 2) / expected).alias("_t"))
+                             F.try_divide(F.pow(F.col("_o") - expected, 2), expected).alias("_t"))
     return terms.groupBy(*group_cols, "feature").agg(
         F.when(F.first("_s") == 0, F.lit(None).cast("double")).otherwise(F.sum("_t")).alias("score"))
 

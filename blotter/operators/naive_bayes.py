@@ -34,8 +34,7 @@ class NaiveBayesModel:
 
     ``classes``: (group..., label, Category, n_c); ``weights``: (group...,
     term, w) with ``w[c]`` the weight of the term for label c; ``summary``:
-    (group..., K, V, priors, labels, w_absent) with ``w_absent[c]`` the
-    weight of a vocabulary term never seen in class c.
+    (group..., K, V, priors, labels).
     """
 
     group_cols: list[str]
@@ -44,6 +43,17 @@ class NaiveBayesModel:
     weights: DataFrame
     summary: DataFrame
 
+    def persist(self) -> "NaiveBayesModel":
+        """Keep the model tables in memory for repeated prediction."""
+        self.classes = self.classes.persist()
+        self.summary = self.summary.persist()
+        self.weights = self.weights.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.classes, self.summary, self.weights):
+            df.unpersist()
+
     def save(self, path: str) -> None:
         for name in ("classes", "weights", "summary"):
             getattr(self, name).write.mode("overwrite").parquet(posixpath.join(path, name))
@@ -102,8 +112,6 @@ def fit(train: DataFrame, key: str, terms: str, vocab: DataFrame, group_cols: li
         F.transform("_c", lambda c: _log_ratio(c["n_c"] + s, n_total + k * s)).alias("priors"),
         F.transform("_c", lambda c: c["Category"]).alias("labels"),
         F.transform("_c", lambda c: c["t_c"]).alias("t_c"))
-    summary = summary.withColumn(
-        "w_absent", F.transform("t_c", lambda t: _log_ratio(F.lit(s), t + F.col("V") * s)))
     sparse = n_ct.groupBy(*group_cols, "term").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "n_ct"))).alias("_m"))
     vocab_terms = vocab.select(*group_cols, "term").join(sparse, [*group_cols, "term"], "left")
@@ -125,7 +133,7 @@ def fit(train: DataFrame, key: str, terms: str, vocab: DataFrame, group_cols: li
 
 def _log_ratio(num: Column, den: Column) -> Column:
     """ln(num / den), minus infinity when num is 0."""
-    return F.when(num == 0, F.lit(NEG_INF)).otherwise(F.ln(num / den))
+    return F.when(num == 0, F.lit(NEG_INF)).otherwise(F.ln(F.try_divide(num, den)))
 
 
 def predict(model: NaiveBayesModel, docs: DataFrame, key: str, terms: str) -> DataFrame:

@@ -51,7 +51,7 @@ def top_values(df: DataFrame, col: str, k: int, dropna: bool = True) -> DataFram
 def with_share(counts: DataFrame, n_col: str = "n", name: str = "share") -> DataFrame:
     """Add ``n / sum(n)``; the total is a scalar subquery broadcast to all tasks."""
     total = counts.select(F.sum(n_col)).scalar()
-    return counts.withColumn(name, F.col(n_col) / total)
+    return counts.withColumn(name, F.try_divide(F.col(n_col), total))
 
 
 def counts_by_month(df: DataFrame, ts: str) -> DataFrame:
@@ -85,7 +85,7 @@ def crosstab(df: DataFrame, row: str, col: str, count_col: str | None = None) ->
 def crosstab_shares(grid: DataFrame, row: str, n_col: str = "n") -> DataFrame:
     """Add each cell's share of its ``row`` total to a long crosstab."""
     total = F.sum(n_col).over(Window.partitionBy(row))
-    return grid.withColumn("share", F.when(total > 0, F.col(n_col) / total).otherwise(F.lit(0.0)))
+    return grid.withColumn("share", F.coalesce(F.try_divide(F.col(n_col), total), F.lit(0.0)))
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -136,8 +136,12 @@ def labelled(records: DataFrame) -> DataFrame:
 
 
 def naive_bayes_scored(rows: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, NB.NaiveBayesModel]:
-    """Per-line naive Bayes fitted on each line's training rows; the test rows with predictions."""
-    model = fit_naive_bayes(rows, smoothing, "key", LINE)
+    """Per-line naive Bayes fitted on each line's training rows; the test rows with predictions.
+
+    The fitted model's tables are persisted; the caller unpersists them
+    once the predictions are written.
+    """
+    model = fit_naive_bayes(rows, smoothing, "key", LINE).persist()
     test = rows.where(~F.col("is_train"))
     pred = NB.predict(model, test, "key", "terms")
     scored = test.select("line_id", "key", "Category").join(pred, ["line_id", "key"])
@@ -153,10 +157,15 @@ def eligible_lines(rows: DataFrame) -> DataFrame:
         .where((F.col("n_train") > 0) & (F.col("n_test") > 0)))
 
 
-def naive_bayes_metrics(records: DataFrame) -> DataFrame:
-    """(line_id, batch_size, n_train, n_test, accuracy, weighted_f1) of per-line naive Bayes."""
-    rows = labelled(records)
-    scored, _ = naive_bayes_scored(rows)
+def naive_bayes_metrics(records: DataFrame, hold=lambda df: df) -> DataFrame:
+    """(line_id, batch_size, n_train, n_test, accuracy, weighted_f1) of per-line naive Bayes.
+
+    ``hold`` persists a DataFrame that several steps reuse (the labelled rows).
+    """
+    rows = hold(labelled(records))
+    scored, model = naive_bayes_scored(rows)
+    for table in (model.classes, model.summary, model.weights):
+        hold(table)
     metrics = EV.weighted_f1_accuracy(scored, group_cols=LINE)
     return (eligible_lines(rows).join(metrics, "line_id")
             .select("line_id", "batch_size", "n_train", "n_test", "accuracy", "weighted_f1"))

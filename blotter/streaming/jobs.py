@@ -116,7 +116,7 @@ def stream_batch_naive_bayes_metrics(spark: SparkSession, tables_dir: str) -> Da
     return _per_line(spark, tables_dir, "batch_naive_bayes_metrics",
                      "line_id bigint, batch_size bigint, n_train bigint, n_test bigint, "
                      "accuracy double, weighted_f1 double",
-                     lambda recs, lines, hold: BA.naive_bayes_metrics(recs))
+                     lambda recs, lines, hold: BA.naive_bayes_metrics(recs, hold))
 
 
 def score_payloads_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +178,8 @@ def stream_batch_analysis(spark: SparkSession, tables_dir: str, parallelism: int
         elig = hold(BA.eligible_lines(rows).where(F.col("n_train_classes") >= 2))
         rows = hold(rows.join(elig.select("line_id"), "line_id", "left_semi"))
         nb_scored, nb_model = BA.naive_bayes_scored(rows)
+        for table in (nb_model.classes, nb_model.summary, nb_model.weights):
+            hold(table)
         epoch_models = posixpath.join(root, "models", f"run={recs.sparkSession.sparkContext.applicationId}")
         nb_model.save(posixpath.join(epoch_models, "naive_bayes"))
         scored = nb_scored.select("line_id", F.lit("naive_bayes").alias("model"), "Category", "predicted")
