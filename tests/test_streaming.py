@@ -101,3 +101,15 @@ def test_cluster_sweep_laws(spark):
         assert all(r["n"] > 0 for r in rs)
         assert len(rs) <= min(k, distinct[line])
         assert sorted(r["cluster"] for r in rs) == list(range(len(rs)))
+
+
+def test_batch_analysis_laws(spark, sf0001):
+    rows = J.stream_batch_analysis(spark, sf0001).collect()
+    assert rows
+    assert {r["model"] for r in rows} == {"logistic_regression", "naive_bayes", "random_forest"}
+    assert all(r["value"] is None or 0.0 <= r["value"] <= 1.0 for r in rows)
+    nb = {r["line_id"]: r for r in J.stream_batch_naive_bayes_metrics(spark, sf0001).collect()}
+    for r in rows:
+        if r["model"] == "naive_bayes" and r["metric"] in ("accuracy", "weighted_f1"):
+            assert abs(r["value"] - nb[r["line_id"]][r["metric"]]) < 1e-12
+            assert r["batch_size"] == nb[r["line_id"]]["batch_size"]
