@@ -91,7 +91,7 @@ def fit(train: DataFrame, key: str, terms: str, vocab: DataFrame, group_cols: li
     group_cols = group_cols or []
     s = float(smoothing)
     classes = classes if classes is not None else class_labels(train, group_cols)
-    counts = term_counts(train, key, terms, vocab, group_cols)
+    counts = term_counts(train, key, terms, vocab, group_cols).persist()
     labelled = counts.join(train.select(*group_cols, key, "Category"), [*group_cols, key]).join(
         classes.select(*group_cols, "Category", "label"), [*group_cols, "Category"])
     n_ct = labelled.groupBy(*group_cols, "term", "label").agg(F.sum("count").alias("n_ct"))

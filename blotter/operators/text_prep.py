@@ -61,7 +61,8 @@ def prepare(records: DataFrame, key: str = "record_id", kind: str = "counts",
     split = split if split is not None else split_is_train(F.col(key))
     rows = (records.where(F.col("Category").isNotNull())
             .select(key, "Category", "Descript", split.alias("is_train"),
-                    description_terms(F.col("Descript")).alias("terms")))
+                    description_terms(F.col("Descript")).alias("terms"))
+            .persist())
     train = rows.where("is_train")
     labels = training_classes(train)
     rows = rows.withColumn("label", label_of(F.col("Category"), labels))

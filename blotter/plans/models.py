@@ -40,11 +40,12 @@ def fit_naive_bayes(rows: DataFrame, smoothing: float = 1.0, key: str = "record_
 def naive_bayes_scored(spark: SparkSession, tables_dir: str, smoothing: float = 1.0,
                        save_as: str | None = "naive_bayes") -> DataFrame:
     """Test rows (record_id, Category, predicted, label, all_neg_inf) of naive Bayes."""
-    rows = labelled_records(spark, tables_dir)
+    rows = labelled_records(spark, tables_dir).persist()
     model = fit_naive_bayes(rows, smoothing)
     if save_as:
         path = model_dir(spark, tables_dir, save_as)
-        model.save(path)
+        model.persist().save(path)
+        model.unpersist()
         model = NB.NaiveBayesModel.load(spark, path)
     test = rows.where(~F.col("is_train"))
     pred = NB.predict(model, test, "record_id", "terms")

@@ -24,8 +24,12 @@ def to_long(metrics: DataFrame) -> DataFrame:
 
 
 def write_runs(long_metrics: DataFrame, path: str) -> None:
-    """Store long metrics partitioned by ``run_id``, replacing only the runs written."""
-    (long_metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Store long metrics partitioned by ``run_id``, replacing only the runs written.
+
+    Rows are first gathered by run (nine rows each), so every run folder
+    receives a single file.
+    """
+    (long_metrics.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
 
 
