@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import payloads as P
 from blotter.sources import payloads as PL
 from blotter.sources.tables import read_payload_lines
 from blotter.streaming import batch_analysis as BA
+from blotter.sources.tables import table_path
 from blotter.streaming import jobs as J
+from blotter.streaming.runner import run_payload_job, stream_dir
 
 
 def _rows(df):
@@ -66,9 +72,6 @@ def test_cluster_sizes_sum_to_points(spark, sf0001):
 
 
 def test_restart_picks_up_new_files_without_repeating(spark, odd):
-    import os
-    import tempfile
-
     lines = read_payload_lines(spark, odd).orderBy("line_id").collect()
     half = len(lines) // 2
     tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -113,3 +116,23 @@ def test_batch_analysis_laws(spark, sf0001):
         if r["model"] == "naive_bayes" and r["metric"] in ("accuracy", "weighted_f1"):
             assert abs(r["value"] - nb[r["line_id"]][r["metric"]]) < 1e-12
             assert r["batch_size"] == nb[r["line_id"]]["batch_size"]
+
+
+def test_failed_batch_is_rewritten_once_on_restart(spark, odd):
+    root = stream_dir(spark, "flaky_ingest", table_path(odd, "payload_lines"))
+    calls = {"n": 0}
+
+    def flaky(batch, epoch_id, hold):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            # Write part of the epoch's output, then fail as a lost executor would.
+            PL.ingest_records(batch).limit(10).write.mode("overwrite").parquet(
+                os.path.join(root, "records", f"epoch={epoch_id}"))
+            raise RuntimeError("simulated failure")
+        return {"records": PL.ingest_records(batch)}
+
+    with pytest.raises(Exception):
+        run_payload_job(spark, odd, "flaky_ingest", flaky, {"records": J.RECORDS})
+    out = run_payload_job(spark, odd, "flaky_ingest", flaky, {"records": J.RECORDS})["records"]
+    want = PL.ingest_records(read_payload_lines(spark, odd))
+    assert _rows(out) == _rows(want)
