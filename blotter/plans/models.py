@@ -20,7 +20,9 @@ from blotter.sources.tables import distinct_records, read_incident_log
 
 def labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records with a category: key, class, text, split and description terms."""
-    records = distinct_records(read_incident_log(spark, tables_dir)).where(F.col("Category").isNotNull())
+    # Repeated rows are exact copies, so filtering before the deduplication
+    # keeps the same records and lets the scan skip unlabelled rows.
+    records = distinct_records(read_incident_log(spark, tables_dir).where(F.col("Category").isNotNull()))
     return records.select("record_id", "Category", "Descript", is_train(F.col("record_id")).alias("is_train"),
                           description_terms(F.col("Descript")).alias("terms"))
 
@@ -188,7 +190,8 @@ SELECT predicted, count(*) AS n FROM ({NAIVE_BAYES_PREDICTIONS_SQL}) GROUP BY pr
 
 def prepare_features(spark: SparkSession, tables_dir: str, features: str = "counts") -> TP.TextFeatures:
     """Classifier inputs of the incident table with the prepared rows cached for several fits."""
-    prep = TP.prepare(distinct_records(read_incident_log(spark, tables_dir)), kind=features)
+    labelled = read_incident_log(spark, tables_dir).where(F.col("Category").isNotNull())
+    prep = TP.prepare(distinct_records(labelled), kind=features)
     prep.data = prep.data.persist()
     return prep
 
