@@ -11,15 +11,19 @@ apart meet as well: a pair at similarity 0.8 misses all keys about twice in a
 million.
 
 Pairs that meet are confirmed on their full shingle sets. Groups of copies are
-never expanded into all pairs. Equal sets count as one. Each text is first
-compared with one hub, the one with which it shares most keys; then only pairs
-that still lie in different groups are compared, and all of these are.
+never expanded into all pairs. Equal sets count as one. In the first rounds each
+text is compared with one hub, the nearest that its keys have drawn; then only
+pairs that still lie in different groups are compared, and all of these are.
+
+Before texts are read, a parity sketch rules out pairs that can't be linked. Each
+shingle flips one of ``64 * SKETCH_WORDS`` bits, so two sketches differ in no more
+bits than there are shingles in only one of the sets. Linked sets have few of
+these, so no linked pair is ever ruled out.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -35,6 +39,8 @@ from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import table_path
 
 CHUNKS, CHUNK_VALUES, CHUNK_ERRORS = 10, 5, 1
+#: Rounds in which each text is compared with one other before the rest is compared in full.
+HUB_ROUNDS = 2
 
 _draw = np.random.Generator(np.random.PCG64(7))
 _SEEDS = _draw.integers(0, 1 << 63, CHUNKS * CHUNK_VALUES, dtype=np.uint64)
@@ -42,7 +48,8 @@ _ODD = _draw.integers(0, 1 << 63, CHUNKS * CHUNK_VALUES, dtype=np.uint64) * np.u
 #: For each chunk and each way to leave out values: the values that remain.
 _KEPT_VALUES = np.array([[c * CHUNK_VALUES + i for i in kept] for c in range(CHUNKS)
                          for kept in combinations(range(CHUNK_VALUES), CHUNK_VALUES - CHUNK_ERRORS)])
-_BITS = np.uint64(1) << np.arange(CHUNKS * CHUNK_VALUES, dtype=np.uint64)
+SKETCH_WORDS = 16
+_SKETCH = [f"sketch{i}" for i in range(SKETCH_WORDS)]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -54,6 +61,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix64(least) & np.uint64(0xFFFF)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it; as 64-bit words."""
+    bits = np.bincount(shingles >> np.uint64(64 - (64 * SKETCH_WORDS - 1).bit_length()), minlength=64 * SKETCH_WORDS)
+    return np.packbits((bits & 1).astype(bool)).view(np.int64)
+
+
 def chunk_keys(values: np.ndarray) -> np.ndarray:
     """The index keys of a signature: every chunk with every allowed error left out."""
     places = _KEPT_VALUES
@@ -65,22 +78,18 @@ def _sign(shingle_words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, begins = word_hashes(batch.column(1))
-            sizes, digests, bits, keys = [], [], [], []
+            sizes, digests, sketches, keys = [], [], [], []
             for start, end in zip(begins[:-1], begins[1:]):
                 shingles = shingle_hashes(words[start:end], shingle_words)
                 sizes.append(len(shingles))
-                if not len(shingles):
-                    digests.append(None), bits.append((0, 0)), keys.append([])
-                    continue
-                values = signature(shingles)
-                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                bits.append(((_BITS * (values & np.uint64(1))).sum(), (_BITS * (values >> np.uint64(15))).sum()))
-                keys.append(chunk_keys(values).view(np.int64))
-            bits = np.array(bits, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+                sketches.append(parity_sketch(shingles))
+                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                keys.append(chunk_keys(signature(shingles)).view(np.int64) if len(shingles) else [])
+            sketches = np.array(sketches, dtype=np.int64).reshape(-1, SKETCH_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bits[:, 0]), pa.array(bits[:, 1]), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "digest", "bits0", "bits1", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), *(pa.array(column) for column in sketches.T)],
+                ["id", "n_shingles", "digest", "keys", *_SKETCH])
     return sign
 
 
@@ -116,24 +125,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
     signed = texts.mapInArrow(_sign(shingle_words), T.StructType([
         T.StructField("id", kind), T.StructField("n_shingles", T.LongType()),
-        T.StructField("digest", T.BinaryType()), T.StructField("bits0", T.LongType()),
-        T.StructField("bits1", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))])).checkpoint()
+        T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())),
+        *(T.StructField(name, T.LongType()) for name in _SKETCH)])).checkpoint()
 
     # Equal shingle sets count as one, named by the smallest id.
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first_id"))
     first = signed.join(classes.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
-    brief = first.select("id", "n_shingles", "bits0", "bits1")
+    brief = first.select("id", "n_shingles", *_SKETCH)
     keys = first.select("id", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    shared = keys.join(hubs.select("key", "hub"), "key").checkpoint()
+    met = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    shared = keys.join(met.select("key"), "key", "left_semi").join(brief, "id").checkpoint()
 
-    likeness = percent / 100
-    values = CHUNKS * CHUNK_VALUES
-    # Two bits of each value are compared first. Beyond six standard deviations
-    # of what a linked pair shows, a pair isn't worth reading its texts.
-    farthest = math.ceil(values * (1 - likeness) + 6 * math.sqrt(values * (1 - likeness) * (0.5 + likeness)))
-    plausible = (f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) AND "
-                 f"bit_count(x.bits0 ^ y.bits0) + bit_count(x.bits1 ^ y.bits1) <= {farthest}")
+    distance = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _SKETCH)
+    plausible = (f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) "
+                 f"AND {100 + percent} * ({distance}) <= {100 - percent} * (x.n_shingles + y.n_shingles)")
+    pair = [F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")]
 
     def links(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -142,27 +148,41 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return both.mapInArrow(_confirm(shingle_words, percent), T.StructType(
             [T.StructField("a", kind), T.StructField("b", kind)])).checkpoint()
 
-    votes = shared.where("id <> hub").groupBy("id", "hub").count()
-    nearest = votes.groupBy("id").agg(F.max_by("hub", "count").alias("hub"))
-    to_hubs = (nearest.join(brief.alias("x"), "id").join(
-        brief.withColumnRenamed("id", "hub").alias("y"), "hub").where(plausible)
-        .select(F.col("id").alias("a"), F.col("hub").alias("b")).checkpoint())
-    found = links(to_hubs)
+    def still_split(groups: DataFrame) -> DataFrame:
+        """The rows of ``shared`` under keys whose texts lie in several groups."""
+        members = (shared.join(groups, "id", "left")
+                   .withColumn("component", F.coalesce("component", "id")))
+        split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return members.join(split.where("low <> high").select("key"), "key", "left_semi").checkpoint()
+
+    members = shared.withColumn("component", F.col("id"))
+    tested = found = groups = None
+    for round_ in range(HUB_ROUNDS):
+        # Every key draws a hub; each text is compared with the nearest of its hubs.
+        drawn = members.withColumn("turn", F.xxhash64("id", "key", F.lit(round_)))
+        lowest = drawn.groupBy("key").agg(F.min("turn").alias("turn"))
+        hubs = drawn.join(lowest, ["key", "turn"])
+        near = (members.alias("x").join(hubs.alias("y"), "key").where(f"x.component <> y.component AND {plausible}")
+                .select("x.id", F.col("y.id").alias("hub"), F.expr(distance).alias("distance")))
+        nearest = near.groupBy("id").agg(F.min_by("hub", "distance").alias("hub"))
+        pairs = nearest.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
+        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        found = links(pairs) if found is None else found.unionByName(links(pairs))
+        groups = connected_components(found).withColumnRenamed("node", "id")
+        members = still_split(groups)
 
     # What still lies in different groups under one key is compared in full.
-    groups = connected_components(found).withColumnRenamed("node", "id")
-    members = (shared.select("key", "id").join(groups, "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = (members.join(split.where("low <> high").select("key"), "key", "left_semi")
-               .join(brief, "id").checkpoint())
-    met = members.select("key", "component").distinct()
-    met = met.select("key", F.col("component").alias("one")).join(
-        met.select("key", F.col("component").alias("two")), "key").where("one < two")
-    rest = (met.join(members.withColumnRenamed("component", "one").alias("x"), ["key", "one"])
+    sides = members.groupBy("key", "component").agg(
+        F.max("n_shingles").alias("most"), F.count("*").alias("texts"),
+        F.min("n_shingles").alias("n_shingles"), *(F.min(name).alias(name) for name in _SKETCH))
+    apart = sides.alias("x").join(sides.alias("y"), "key").where(
+        f"x.component < y.component AND 100 * x.most >= {percent} * y.n_shingles AND 100 * y.most >= {percent} * x.n_shingles "
+        f"AND (x.texts > 1 OR y.texts > 1 OR ({plausible}))")
+    apart = apart.select("key", F.col("x.component").alias("one"), F.col("y.component").alias("two"))
+    rest = (apart.join(members.withColumnRenamed("component", "one").alias("x"), ["key", "one"])
             .join(members.withColumnRenamed("component", "two").alias("y"), ["key", "two"]).where(plausible)
-            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-            .join(to_hubs, ["a", "b"], "left_anti").checkpoint())
+            .select(*pair).distinct().join(tested, ["a", "b"], "left_anti").checkpoint())
     if not rest.isEmpty():
         groups = connected_components(found.unionByName(links(rest))).withColumnRenamed("node", "id")
 
