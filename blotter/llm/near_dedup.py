@@ -11,8 +11,7 @@ apart meet as well: a pair at similarity 0.8 misses all keys about twice in a
 million.
 
 Pairs that meet are confirmed on their full shingle sets. Groups of copies are
-never expanded into all pairs. Equal sets count as one. In the first rounds each
-text is compared with one hub, the nearest that its keys have drawn; then only
+never expanded into all pairs. Equal sets count as one. First, each text is compared with one hub, the nearest that its keys have drawn; then only
 pairs that still lie in different groups are compared, and all of these are.
 
 Before texts are read, a parity sketch rules out pairs that can't be linked. Each
@@ -39,8 +38,6 @@ from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import table_path
 
 CHUNKS, CHUNK_VALUES, CHUNK_ERRORS = 10, 5, 1
-#: Rounds in which each text is compared with one other before the rest is compared in full.
-HUB_ROUNDS = 2
 
 _draw = np.random.Generator(np.random.PCG64(7))
 _SEEDS = _draw.integers(0, 1 << 63, CHUNKS * CHUNK_VALUES, dtype=np.uint64)
@@ -139,7 +136,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distance = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _SKETCH)
     plausible = (f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) "
                  f"AND {100 + percent} * ({distance}) <= {100 - percent} * (x.n_shingles + y.n_shingles)")
-    pair = [F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")]
 
     def links(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -148,41 +144,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return both.mapInArrow(_confirm(shingle_words, percent), T.StructType(
             [T.StructField("a", kind), T.StructField("b", kind)])).checkpoint()
 
-    def still_split(groups: DataFrame) -> DataFrame:
-        """The rows of ``shared`` under keys whose texts lie in several groups."""
-        members = (shared.join(groups, "id", "left")
-                   .withColumn("component", F.coalesce("component", "id")))
-        split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        return members.join(split.where("low <> high").select("key"), "key", "left_semi").checkpoint()
-
-    members = shared.withColumn("component", F.col("id"))
-    tested = found = groups = None
-    for round_ in range(HUB_ROUNDS):
-        # Every key draws a hub; each text is compared with the nearest of its hubs.
-        drawn = members.withColumn("turn", F.xxhash64("id", "key", F.lit(round_)))
-        lowest = drawn.groupBy("key").agg(F.min("turn").alias("turn"))
-        hubs = drawn.join(lowest, ["key", "turn"])
-        near = (members.alias("x").join(hubs.alias("y"), "key").where(f"x.component <> y.component AND {plausible}")
-                .select("x.id", F.col("y.id").alias("hub"), F.expr(distance).alias("distance")))
-        nearest = near.groupBy("id").agg(F.min_by("hub", "distance").alias("hub"))
-        pairs = nearest.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
-        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = links(pairs) if found is None else found.unionByName(links(pairs))
-        groups = connected_components(found).withColumnRenamed("node", "id")
-        members = still_split(groups)
-
-    # What still lies in different groups under one key is compared in full.
-    sides = members.groupBy("key", "component").agg(
-        F.max("n_shingles").alias("most"), F.count("*").alias("texts"),
-        F.min("n_shingles").alias("n_shingles"), *(F.min(name).alias(name) for name in _SKETCH))
-    apart = sides.alias("x").join(sides.alias("y"), "key").where(
-        f"x.component < y.component AND 100 * x.most >= {percent} * y.n_shingles AND 100 * y.most >= {percent} * x.n_shingles "
-        f"AND (x.texts > 1 OR y.texts > 1 OR ({plausible}))")
-    apart = apart.select("key", F.col("x.component").alias("one"), F.col("y.component").alias("two"))
-    rest = (apart.join(members.withColumnRenamed("component", "one").alias("x"), ["key", "one"])
-            .join(members.withColumnRenamed("component", "two").alias("y"), ["key", "two"]).where(plausible)
-            .select(*pair).distinct().join(tested, ["a", "b"], "left_anti").checkpoint())
+    # Every key draws a hub; each text is compared with the nearest of its hubs.
+    drawn = shared.withColumn("turn", F.xxhash64("id", "key"))
+    hubs = drawn.join(drawn.groupBy("key").agg(F.min("turn").alias("turn")), ["key", "turn"])
+    near = (shared.alias("x").join(hubs.alias("y"), "key").where(f"x.id <> y.id AND {plausible}")
+            .select("x.id", F.col("y.id").alias("hub"), F.expr(distance).alias("distance")))
+    nearest = near.groupBy("id").agg(F.min_by("hub", "distance").alias("hub"))
+    tested = nearest.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct().checkpoint()
+    found = links(tested)
+    groups = connected_components(found).withColumnRenamed("node", "id")
+
+    # What still lies in different groups under one key is compared in full. One
+    # text of such a pair lies outside the key's largest group.
+    members = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    largest = (members.groupBy("key", "component").count()
+               .groupBy("key").agg(F.max_by("component", "count").alias("largest")))
+    outside = members.join(largest, "key").where("component <> largest")
+    rest = (outside.alias("x").join(members.alias("y"), "key").where(f"x.component <> y.component AND {plausible}")
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+            .join(tested, ["a", "b"], "left_anti").checkpoint())
     if not rest.isEmpty():
         groups = connected_components(found.unionByName(links(rest))).withColumnRenamed("node", "id")
 
