@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.words import shingle_hashes, word_hashes
+from blotter.llm.words import shingle_hashes, small_batches, word_hashes
 from blotter.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -67,7 +67,7 @@ def text_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A null or empty text has an empty fingerprint.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             kept = [x.astype(">u8").tobytes() for x in _fingerprints(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], [id_col, "fingerprint"])
 
@@ -120,7 +120,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1, 2):
             texts, following = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             edited = [a[:len(a) - len(a) // 2] + (b or "")[:len(a) // 2] for a, b in zip(texts, following)]
             own, changed, after = (_fingerprints(x) for x in (batch.column(1), pa.array(edited, pa.large_string()), batch.column(2)))

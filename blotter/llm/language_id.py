@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.llm.url_rules import url_host, url_path
-from blotter.llm.words import text_bytes
+from blotter.llm.words import small_batches, text_bytes
 from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import table_path
 
@@ -62,7 +62,7 @@ def train_trigrams(docs: DataFrame, text_col: str = "text", label_col: str = "la
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             buckets, owner = _trigrams(batch.column(0))
             labels = batch.column(1).dictionary_encode()
             of = labels.indices.to_numpy()[owner]
@@ -107,7 +107,7 @@ def identify_languages(rows: DataFrame, model: dict[str, np.ndarray], id_col: st
     names = ["id", *known, "n_trigrams", "text_language", *log_p]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, len(known) + 1):
             buckets, owner = _trigrams(batch.column(batch.num_columns - 1))
             n = np.bincount(owner, minlength=batch.num_rows)
             sums = np.stack([np.bincount(owner, weights=x[buckets], minlength=batch.num_rows) for x in table])

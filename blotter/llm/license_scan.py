@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.words import ALPHANUMERIC, hash_words, text_bytes, word_hashes
+from blotter.llm.words import ALPHANUMERIC, hash_words, small_batches, text_bytes, word_hashes
 from blotter.sources.tables import table_path
 
 #: Two or three words that name a license wherever they stand in this order.
@@ -40,7 +40,6 @@ TEMPLATES = [
 ]
 
 BLOCK_WORDS = 64
-_ROWS = 1000
 
 
 def _blocks(words: np.ndarray, begins: np.ndarray, starts: np.ndarray, breaks: np.ndarray,
@@ -85,10 +84,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary), np.int64)
-        for whole in batches:
-            for start in range(0, whole.num_rows, _ROWS):
-                for *_, places in _scan(whole.slice(start, _ROWS), vocabulary)[2]:
-                    total[places] += 1
+        for batch in small_batches(batches, 1):
+            for *_, places in _scan(batch, vocabulary)[2]:
+                total[places] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "blocks"])
 
     # One row for each word of the templates, whatever the size of the corpus.
@@ -105,33 +103,31 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     named = [(hash_words(phrase.split(), ALPHANUMERIC), label) for phrase, label in phrases.items()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, _ROWS):
-                batch = whole.slice(start, _ROWS)
-                words, begins, blocks = _scan(batch, vocabulary)
-                rows = [{"id": i, "n_words": int(n), "places": [], "labels": set(), "blocks": []}
-                        for i, n in zip(batch.column(0).to_pylist(), np.diff(begins))]
-                for phrase, label in named:
-                    at = np.flatnonzero(words[:max(0, len(words) - len(phrase) + 1)] == phrase[0])
-                    for i in range(1, len(phrase)):
-                        at = at[words[at + i] == phrase[i]]
-                    of = np.searchsorted(begins, at, side="right") - 1
-                    inside = at + len(phrase) <= begins[of + 1]
-                    for text, place in zip(of[inside], at[inside]):
-                        rows[text]["places"].append(int(place - begins[text]))
-                        rows[text]["labels"].add(label)
-                for text, first, n, places in blocks:
-                    ranks = np.sort(rank[places])
-                    if np.isin(ranks, rare).any():
-                        rows[text]["blocks"].append({"start": first, "n_words": n, "words": ranks.tolist()})
-                table = {"id": batch.column(0), "n_words": pa.array([r["n_words"] for r in rows], pa.int64()),
-                         "n_base": pa.array([len(r["places"]) for r in rows], pa.int64()),
-                         "first_word": pa.array([min(r["places"], default=None) for r in rows], pa.int64()),
-                         "last_word": pa.array([max(r["places"], default=None) for r in rows], pa.int64()),
-                         "base": pa.array([sorted(r["labels"]) for r in rows], pa.list_(pa.string())),
-                         "blocks": pa.array([r["blocks"] for r in rows], pa.list_(pa.struct(
-                             [("start", pa.int64()), ("n_words", pa.int64()), ("words", pa.list_(pa.int64()))])))}
-                yield pa.RecordBatch.from_pydict(table)
+        for batch in small_batches(batches, 1):
+            words, begins, blocks = _scan(batch, vocabulary)
+            rows = [{"id": i, "n_words": int(n), "places": [], "labels": set(), "blocks": []}
+                    for i, n in zip(batch.column(0).to_pylist(), np.diff(begins))]
+            for phrase, label in named:
+                at = np.flatnonzero(words[:max(0, len(words) - len(phrase) + 1)] == phrase[0])
+                for i in range(1, len(phrase)):
+                    at = at[words[at + i] == phrase[i]]
+                of = np.searchsorted(begins, at, side="right") - 1
+                inside = at + len(phrase) <= begins[of + 1]
+                for text, place in zip(of[inside], at[inside]):
+                    rows[text]["places"].append(int(place - begins[text]))
+                    rows[text]["labels"].add(label)
+            for text, first, n, places in blocks:
+                ranks = np.sort(rank[places])
+                if np.isin(ranks, rare).any():
+                    rows[text]["blocks"].append({"start": first, "n_words": n, "words": ranks.tolist()})
+            table = {"id": batch.column(0), "n_words": pa.array([r["n_words"] for r in rows], pa.int64()),
+                     "n_base": pa.array([len(r["places"]) for r in rows], pa.int64()),
+                     "first_word": pa.array([min(r["places"], default=None) for r in rows], pa.int64()),
+                     "last_word": pa.array([max(r["places"], default=None) for r in rows], pa.int64()),
+                     "base": pa.array([sorted(r["labels"]) for r in rows], pa.list_(pa.string())),
+                     "blocks": pa.array([r["blocks"] for r in rows], pa.list_(pa.struct(
+                         [("start", pa.int64()), ("n_words", pa.int64()), ("words", pa.list_(pa.int64()))])))}
+            yield pa.RecordBatch.from_pydict(table)
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = texts.mapInArrow(read, f"id {kind}, n_words long, n_base long, first_word long, last_word long, base array<string>, "

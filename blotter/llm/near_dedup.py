@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.llm.components import connected_components
-from blotter.llm.words import mix64, shingle_hashes, word_hashes
+from blotter.llm.words import mix64, shingle_hashes, small_batches, word_hashes
 from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import table_path
 
@@ -73,7 +73,7 @@ def chunk_keys(values: np.ndarray) -> np.ndarray:
 
 def _sign(shingle_words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             words, begins = word_hashes(batch.column(1))
             sizes, digests, sketches, keys = [], [], [], []
             for start, end in zip(begins[:-1], begins[1:]):
@@ -92,7 +92,7 @@ def _sign(shingle_words: int):
 
 def _confirm(shingle_words: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2, 3):
             sides = [word_hashes(batch.column(i)) for i in (2, 3)]
             linked = []
             for row in range(batch.num_rows):

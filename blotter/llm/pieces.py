@@ -19,13 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.words import mix64
+from blotter.llm.words import mix64, small_batches
 from blotter.sources.tables import table_path
 
 _BATCH_CHARS = 500_000
@@ -232,14 +231,8 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(name), "rb") as file:
             vocabulary = Vocabulary(file.read(), sharpness)
-        for batch in batches:
-            start = 0
-            lengths = np.cumsum(pa.compute.utf8_length(batch.column(1)).to_numpy(zero_copy_only=False))
-            while start < batch.num_rows:
-                done = lengths[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(lengths, done + _BATCH_CHARS, side="right")))
-                yield encode(batch.slice(start, end - start), vocabulary)
-                start = end
+        for batch in small_batches(batches, 1, most_bytes=_BATCH_CHARS):
+            yield encode(batch, vocabulary)
 
     def encode(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
         texts, keys = batch.column(1).to_pylist(), batch.column(2).to_numpy().view(np.uint64)

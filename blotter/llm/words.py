@@ -9,10 +9,11 @@ characters (``ALPHANUMERIC``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEGMENT = 1 << 16  # bytes hashed at once; small enough to stay in the cache
 
@@ -30,6 +31,20 @@ _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], *columns: int, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the text in ``columns`` stays within ``most_bytes``, or is in one row."""
+    for batch in batches:
+        sizes = sum(pc.fill_null(pc.binary_length(batch.column(i)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                    for i in columns)
+        ends = np.cumsum(sizes)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all bits."""
     x = x ^ (x >> np.uint64(30))
