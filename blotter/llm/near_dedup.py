@@ -11,8 +11,9 @@ apart meet as well: a pair at similarity 0.8 misses all keys about twice in a
 million.
 
 Pairs that meet are confirmed on their full shingle sets. Groups of copies are
-never expanded into all pairs. Equal sets count as one. First, each text is compared with one hub, the nearest that its keys have drawn; then only
-pairs that still lie in different groups are compared, and all of these are.
+never expanded into all pairs. Equal sets count as one. First, each text is compared
+with the nearest hubs that its keys have drawn; then only pairs that still lie in
+different groups are compared, and all of these are.
 
 Before texts are read, a parity sketch rules out pairs that can't be linked. Each
 shingle flips one of ``64 * SKETCH_WORDS`` bits, so two sketches differ in no more
@@ -28,7 +29,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,8 @@ from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import table_path
 
 CHUNKS, CHUNK_VALUES, CHUNK_ERRORS = 10, 5, 1
+#: So many hubs are compared with each text before the rest is compared in full.
+NEAREST_HUBS = 4
 
 _draw = np.random.Generator(np.random.PCG64(7))
 _SEEDS = _draw.integers(0, 1 << 63, CHUNKS * CHUNK_VALUES, dtype=np.uint64)
@@ -149,7 +152,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hubs = drawn.join(drawn.groupBy("key").agg(F.min("turn").alias("turn")), ["key", "turn"])
     near = (shared.alias("x").join(hubs.alias("y"), "key").where(f"x.id <> y.id AND {plausible}")
             .select("x.id", F.col("y.id").alias("hub"), F.expr(distance).alias("distance")))
-    nearest = near.groupBy("id").agg(F.min_by("hub", "distance").alias("hub"))
+    order = F.row_number().over(Window.partitionBy("id").orderBy("distance", "hub"))
+    nearest = near.distinct().withColumn("order", order).where(F.col("order") <= NEAREST_HUBS)
     tested = nearest.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct().checkpoint()
     found = links(tested)
     groups = connected_components(found).withColumnRenamed("node", "id")
