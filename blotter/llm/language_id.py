@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,11 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bucket.astype(np.int64), np.searchsorted(begins, at, side="right") - 1
 
 
+def _padded(text_col: str) -> Column:
+    """The text between spaces, so that a single letter is the middle of a trigram."""
+    return F.concat(F.lit(" "), F.col(text_col).cast("string"), F.lit(" "))
+
+
 def train_trigrams(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> dict[str, np.ndarray]:
     """For each label, the logarithm of every trigram's probability; learned from all labelled rows.
 
@@ -74,7 +79,7 @@ def train_trigrams(docs: DataFrame, text_col: str = "text", label_col: str = "la
             yield pa.RecordBatch.from_arrays(
                 [pa.array([label] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["label", "bucket", "n"])
 
-    labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("label"))
+    labelled = docs.select(_padded(text_col).alias("text"), F.col(label_col).cast("string").alias("label"))
     rows = (labelled.where("text IS NOT NULL AND label IS NOT NULL").mapInArrow(count, "label string, bucket long, n long")
             .groupBy("label", "bucket").agg(F.sum("n").alias("n")).collect())
     model = {label: np.full(TRIGRAM_BUCKETS, 0.1) for label in sorted({r.label for r in rows})}
@@ -120,7 +125,7 @@ def identify_languages(rows: DataFrame, model: dict[str, np.ndarray], id_col: st
 
     picked = rows.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k) for k, c in known.items()),
-        F.col(text_col).cast("string").alias("text"))
+        _padded(text_col).alias("text"))
     scored = picked.mapInArrow(score, T.StructType(
         [picked.schema["id"], *(T.StructField(k, T.StringType()) for k in known),
          T.StructField("n_trigrams", T.LongType()), T.StructField("text_language", T.StringType()),
