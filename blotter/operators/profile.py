@@ -13,10 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.rows import with_row_index, with_running_sum
-
-# Bound on the values of a crosstab's column dimension; the grid is built with
-# a pivot whose values are collected to the driver.
-MAX_PIVOT_VALUES = 10_000
+from blotter.session import ensure_checkpoint_dir
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -64,22 +61,16 @@ def counts_by_month(df: DataFrame, ts: str) -> DataFrame:
 def crosstab(df: DataFrame, row: str, col: str, count_col: str | None = None) -> DataFrame:
     """Complete ``(row, col, n)`` grid of counts, zeros included; nulls left out.
 
-    The column dimension is pivoted (its values are collected once, checked
-    against :data:`MAX_PIVOT_VALUES`) and unpivoted back to long form. With
-    ``count_col`` the input is already counted per (row, col) and is summed.
+    The counts are stored once; the grid pairs their distinct values, so its size
+    is that of the result. With ``count_col`` the input is already counted per
+    (row, col) and is summed.
     """
-    src = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    values = [r[0] for r in src.select(col).distinct().orderBy(col).limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(values) > MAX_PIVOT_VALUES:
-        raise ValueError(f"crosstab column {col!r} has more than {MAX_PIVOT_VALUES} values")
-    if not values:
-        return src.select(row, col, F.lit(0).cast("long").alias("n")).limit(0)
+    ensure_checkpoint_dir(df.sparkSession)
     measure = F.sum(count_col) if count_col else F.count(F.lit(1))
-    wide = src.groupBy(row).pivot(col, values).agg(measure)
-    cells = F.array(*[
-        F.struct(F.lit(v).alias(col), F.coalesce(wide[i + 1], F.lit(0)).cast("long").alias("n"))
-        for i, v in enumerate(values)])
-    return wide.select(row, F.inline(cells))
+    counts = (df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+              .groupBy(row, col).agg(measure.alias("n")).checkpoint())
+    grid = counts.select(row).distinct().crossJoin(counts.select(col).distinct())
+    return grid.join(counts, [row, col], "left").select(row, col, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def crosstab_shares(grid: DataFrame, row: str, n_col: str = "n") -> DataFrame:

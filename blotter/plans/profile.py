@@ -231,6 +231,26 @@ SELECT * FROM r WHERE rank <= 20
 """
 
 
+def category_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per category and hour of day, zeros included; unreadable times are left out."""
+    incidents = read_incident_log(spark, tables_dir)
+    # A time that parses has its hour at a fixed place; no time zone is involved.
+    read = (incidents.where(F.col("Category").isNotNull() & parse_event_time(F.col("Dates")).isNotNull())
+            .groupBy("Category", F.substring("Dates", 12, 2).cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n")))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "n")))
+    return (read.groupBy("Category").agg(by_hour.alias("by_hour"))
+            .select("Category", "by_hour", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+            .select("Category", "hour", F.coalesce(F.col("by_hour")[F.col("hour")], F.lit(0)).cast("long").alias("n")))
+
+
+CATEGORY_HOUR_PROFILE_SQL = f"""
+WITH r AS (SELECT Category, CAST(hour({_EVENT_TIME_SQL}) AS INTEGER) AS hour
+           FROM incident_log WHERE Category IS NOT NULL AND ({_EVENT_TIME_SQL}) IS NOT NULL),
+c AS (SELECT DISTINCT Category FROM r), h AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24))
+SELECT Category, hour, count(r.hour) AS n FROM c CROSS JOIN h LEFT JOIN r USING (Category, hour) GROUP BY ALL
+"""
+
+
 def preview_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five export rows by record_id."""
     return P.preview(read_incident_log(spark, tables_dir), 5, ["record_id"])

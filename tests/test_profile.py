@@ -55,3 +55,10 @@ def test_approximate_quartiles_within_rank_bracket(spark, odd):
             lt = sum(1 for x in values if x < v)
             assert lt - 0.01 * n <= p * n <= le + 0.01 * n
         assert got[(col, "count")] == n
+
+
+def test_crosstab_of_very_many_columns(spark):
+    from blotter.operators import profile as P
+    df = spark.range(12_000).selectExpr("if(id % 2 = 0, 'A', 'B') AS Category", "string(id) AS PdDistrict")
+    grid = P.crosstab(df, "Category", "PdDistrict")
+    assert grid.selectExpr("count(*)", "sum(n)", "max(n)").first() == (24_000, 12_000, 1)
