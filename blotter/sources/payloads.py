@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from blotter.sources.tables import INCIDENT_FIELDS
 
-PAYLOAD_JSON_SCHEMA = "map<string,map<string,string>>"
+PAYLOAD_JSON_SCHEMA = "array<map<string,map<string,string>>>"
+# Text that only lenient parsers take for JSON is refused.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
@@ -41,13 +43,19 @@ def parse_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_records`` (deduplicated (key, record map) entries) and ``line_ok``.
 
     A line is usable when it parses as a JSON object whose members are all
-    objects; ``{}`` is usable and holds no records.
+    objects; ``{}`` is usable and holds no records. The parser stops after the
+    first JSON value, so the line is parsed as the first of two array members.
+    The second is named by the line's own checksum: it can be found there only
+    if the line is one whole value.
     """
-    parsed = F.from_json(F.col(payload), PAYLOAD_JSON_SCHEMA)
+    mark = F.md5(payload)
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"'), mark, F.lit('":{}}]')), PAYLOAD_JSON_SCHEMA, STRICT_JSON)
     # The entries come out of a one-element explode: filters that the
     # optimizer infers later cannot be pushed below a generator, so each line
     # is parsed once instead of once per inferred condition.
-    out = lines.select(*lines.columns, F.explode(F.array(F.map_entries(parsed))).alias("_e"))
+    out = lines.select(*lines.columns, F.explode(F.array(F.struct(parsed.alias("parsed"), mark.alias("mark")))).alias("_p"))
+    whole = (F.size("_p.parsed") == 2) & (F.array_join(F.map_keys(F.col("_p.parsed")[1]), ",") == F.col("_p.mark"))
+    out = out.withColumn("_e", F.when(whole, F.map_entries(F.col("_p.parsed")[0]))).drop("_p")
     ok = F.col("_e").isNotNull() & ~F.exists(F.col("_e"), lambda e: e["value"].isNull())
     return (out.withColumn("line_ok", F.coalesce(ok, F.lit(False)))
             .withColumn("_records", F.when(F.col("line_ok"), collapse_repeated_keys(F.col("_e"))))
@@ -79,7 +87,7 @@ def bind(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def to_number(text: Column) -> Column:
     """Decimal text (surrounding white space trimmed) as a double; anything else gives null."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 

@@ -123,3 +123,23 @@ def test_replays_match_sql(spark, which):
     from tests.compare import assert_same
     tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
     assert_same(J.payload_replays(spark, tables), J.PAYLOAD_REPLAYS_SQL, tables)
+
+
+def test_only_whole_valid_json_lines_are_read(spark):
+    """Lines made up for the test: one good object, and text that lenient parsers take for one."""
+    good = '{"0": {"a": "x"}}'
+    bad = [good + " junk", good + good, good + "]", good + "," + good, "{'0': {'a': 'x'}}", '{"0": {"a": NaN}}',
+           "[" + good + "]", "null", "", '{"0": 1}', None]
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate([good, " " + good + " ", "{}"] + bad)],
+                                  "line_id long, payload string")
+    from blotter.sources import payloads
+    ok = {r["line_id"] for r in payloads.parse_lines(lines).where("line_ok").collect()}
+    assert ok == {0, 1, 2}
+
+
+def test_numbers_are_trimmed_of_all_white_space(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.sources import payloads
+    df = spark.createDataFrame([("\t 1.5\r\n",), ("\u00a02\u2003",), ("1 5",), ("",)], "t string")
+    assert [r[0] for r in df.select(payloads.to_number(F.col("t"))).collect()] == [1.5, 2.0, None, None]
