@@ -21,10 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest centre list compared inside each row.
-MAX_CENTRES = 10_000
-
-
 @dataclass
 class Clustering:
     """Final assignment of points (with ``cluster``), centres and sizes."""
@@ -54,26 +50,39 @@ def nearest(x: Column, y: Column, centres: Column) -> Column:
 
 
 def centre_literal(rows: list[tuple[int, float, float]]) -> Column:
-    """A literal, id-sorted array of (cluster, cx, cy) for at most MAX_CENTRES centres."""
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"{len(rows)} centres exceed the in-row limit of {MAX_CENTRES}")
+    """A literal, id-sorted array of (cluster, cx, cy)."""
     return F.array(*[F.struct(F.lit(int(i)).alias("cluster"), F.lit(float(cx)).alias("cx"),
                               F.lit(float(cy)).alias("cy"))
                      for i, cx, cy in sorted(rows)])
 
 
-def assign(points: DataFrame, x: str, y: str, centres: list[tuple[int, float, float]]) -> DataFrame:
-    """Add ``cluster`` and ``distance`` to the nearest of the given centres."""
-    near = nearest(F.col(x), F.col(y), centre_literal(centres))
+def assign(points: DataFrame, x: str, y: str, centres: list[tuple[int, float, float]] | DataFrame) -> DataFrame:
+    """Add ``cluster`` and ``distance`` to the nearest of the given centres.
+
+    ``centres`` is a list, or a single row whose only column is an array of
+    (cluster, cx, cy) sorted by cluster.
+    """
+    if isinstance(centres, DataFrame):
+        points = points.crossJoin(centres.toDF("_centres"))
+        near = nearest(F.col(x), F.col(y), F.col("_centres"))
+    else:
+        near = nearest(F.col(x), F.col(y), centre_literal(centres))
     return (points.withColumn("_near", near)
             .withColumn("cluster", F.col("_near")["cluster"])
-            .withColumn("distance", F.sqrt(F.col("_near")["d2"])).drop("_near"))
+            .withColumn("distance", F.sqrt(F.col("_near")["d2"])).drop("_near", "_centres"))
 
 
-def _finish(assigned: DataFrame, x: str, y: str, group_cols: list[str]) -> Clustering:
-    """Drop empty centres, renumber the rest densely in id order and compute sizes and means."""
+def _finish(assigned: DataFrame, x: str, y: str, group_cols: list[str],
+            used: list[tuple[int, float, float]] | None = None) -> Clustering:
+    """Drop empty centres, renumber the rest densely in id order and compute their sizes.
+
+    A centre is the mean of its points, or the one in ``used`` by which they were assigned.
+    """
     stats = assigned.groupBy(*group_cols, "cluster").agg(
         F.count(F.lit(1)).alias("n"), F.avg(x).alias("center_x"), F.avg(y).alias("center_y"))
+    if used:
+        place = F.element_at(centre_literal(used), F.col("cluster") + 1)
+        stats = stats.withColumns({"center_x": place["cx"], "center_y": place["cy"]})
     dense = F.row_number().over(Window.partitionBy(*group_cols).orderBy("cluster")) - 1
     renumber = stats.withColumn("_new", dense.cast("int"))
     mapping = renumber.select(*group_cols, "cluster", "_new")
@@ -120,8 +129,8 @@ def minibatch_kmeans(points: DataFrame, x: str, y: str, key: str, k: int, batch_
             m = len(members)
             centres[c] = (centres[c] * counts[c] + members.sum(axis=0)) / (counts[c] + m)
             counts[c] += m
-    assigned = assign(points, x, y, [(i, c[0], c[1]) for i, c in enumerate(centres)]).drop("distance")
-    return _finish(assigned, x, y, [])
+    used = [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)]
+    return _finish(assign(points, x, y, used).drop("distance"), x, y, [], used)
 
 
 def local_kmeans():

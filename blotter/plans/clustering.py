@@ -65,12 +65,13 @@ def minibatch_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
                    for b in range(1, 6)])
 
 
-def district_centres(points: DataFrame) -> list[tuple[int, float, float]]:
-    """Mean location of each district, ids 0, 1, ... in district text order."""
-    rows = (points.where(F.col("PdDistrict").isNotNull()).groupBy("PdDistrict")
-            .agg(F.avg("X").alias("cx"), F.avg("Y").alias("cy"))
-            .orderBy("PdDistrict").limit(C.MAX_CENTRES + 1).collect())
-    return [(i, r["cx"], r["cy"]) for i, r in enumerate(rows)]
+def district_centres(points: DataFrame) -> DataFrame:
+    """One row: the mean locations of all districts as an array of (cluster, cx, cy), ids 0, 1, ... in district text order."""
+    means = (points.where(F.col("PdDistrict").isNotNull()).groupBy("PdDistrict")
+             .agg(F.avg("X").alias("cx"), F.avg("Y").alias("cy")))
+    in_order = F.array_sort(F.collect_list(F.struct("PdDistrict", "cx", "cy")))
+    return means.select(F.transform(in_order, lambda c, i: F.struct(
+        i.alias("cluster"), c["cx"].alias("cx"), c["cy"].alias("cy"))))
 
 
 def assign_nearest_centre(spark: SparkSession, tables_dir: str) -> DataFrame:

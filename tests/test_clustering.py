@@ -44,7 +44,10 @@ def test_minibatch_laws(spark, sf0001):
     res = C.minibatch_kmeans(pts, "X", "Y", "record_id", 39, 3, seed=0)
     rows = res.assigned.select("X", "Y", "cluster").collect()
     centres = {r["cluster"]: (r["center_x"], r["center_y"]) for r in res.centres.collect()}
-    # Centres are reported as the means of their points, and points keep their nearest mini-batch centre.
+    sizes = {r["cluster"]: r["n"] for r in res.sizes.collect()}
+    places, ids = np.array(list(centres.values())), list(centres)
+    near = [ids[((places - [r["X"], r["Y"]]) ** 2).sum(axis=1).argmin()] for r in rows]
+    assert {c: near.count(c) for c in centres} == sizes
     assert sum(r["n"] for r in res.sizes.collect()) == pts.count()
     assert len(centres) <= 39 and min(r["n"] for r in res.sizes.collect()) > 0
 
