@@ -134,7 +134,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     brief = first.select("id", "n_shingles", *_SKETCH)
     keys = first.select("id", F.explode("keys").alias("key"))
     met = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    shared = keys.join(met.select("key"), "key", "left_semi").join(brief, "id").checkpoint()
+    shared = keys.join(met.select("key"), "key", "left_semi").select("key", "id").checkpoint()
 
     distance = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _SKETCH)
     plausible = (f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) "
@@ -150,10 +150,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Every key draws a hub; each text is compared with the nearest of its hubs.
     drawn = shared.withColumn("turn", F.xxhash64("id", "key"))
     hubs = drawn.join(drawn.groupBy("key").agg(F.min("turn").alias("turn")), ["key", "turn"])
-    near = (shared.alias("x").join(hubs.alias("y"), "key").where(f"x.id <> y.id AND {plausible}")
-            .select("x.id", F.col("y.id").alias("hub"), F.expr(distance).alias("distance")))
+    near = (shared.join(hubs.select("key", F.col("id").alias("hub")), "key").where("id <> hub").select("id", "hub").distinct()
+            .join(brief.alias("x"), "id").join(brief.withColumnRenamed("id", "hub").alias("y"), "hub").where(plausible)
+            .select("id", "hub", F.expr(distance).alias("distance")))
     order = F.row_number().over(Window.partitionBy("id").orderBy("distance", "hub"))
-    nearest = near.distinct().withColumn("order", order).where(F.col("order") <= NEAREST_HUBS)
+    nearest = near.withColumn("order", order).where(F.col("order") <= NEAREST_HUBS)
     tested = nearest.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct().checkpoint()
     found = links(tested)
     groups = connected_components(found).withColumnRenamed("node", "id")
@@ -163,7 +164,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     largest = (members.groupBy("key", "component").count()
                .groupBy("key").agg(F.max_by("component", "count").alias("largest")))
-    outside = members.join(largest, "key").where("component <> largest")
+    outside = members.join(largest, "key").where("component <> largest").select("key", "id", "component").checkpoint()
+    members = members.join(outside.select("key").distinct(), "key", "left_semi").join(brief, "id")
+    outside = outside.join(brief, "id")
     rest = (outside.alias("x").join(members.alias("y"), "key").where(f"x.component <> y.component AND {plausible}")
             .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
             .join(tested, ["a", "b"], "left_anti").checkpoint())
