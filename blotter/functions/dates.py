@@ -20,5 +20,5 @@ def parse_event_time(dates: Column) -> Column:
 
 
 def time_of_day(ts: Column) -> Column:
-    """Clock time ``HH:mm:ss`` of a timestamp."""
-    return F.date_format(ts, "HH:mm:ss")
+    """Clock time ``HH:mm:ss`` of a local timestamp, whatever the session's time zone."""
+    return F.substring(ts.cast("string"), 12, 8)
