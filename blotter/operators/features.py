@@ -70,8 +70,13 @@ def chi2_from_long(long: DataFrame, group_cols: list[str] | None = None) -> Data
     dominant class costs no more than a rare one.
     """
     group_cols = group_cols or []
-    per_class = long.groupBy(*group_cols, "feature", "_class").agg(
-        F.sum("_f").alias("_o"), F.count(F.lit(1)).alias("_n"))
+    return chi2_from_sums(long.groupBy(*group_cols, "feature", "_class").agg(
+        F.sum("_f").alias("_o"), F.count(F.lit(1)).alias("_n")), group_cols)
+
+
+def chi2_from_sums(per_class: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Chi-squared scores of per-class sums and row counts ``(group..., feature, _class, _o, _n)``."""
+    group_cols = group_cols or []
     w = Window.partitionBy(*group_cols, "feature")
     total_n, total_f = F.sum("_n").over(w), F.sum("_o").over(w)
     expected = F.try_divide(F.col("_n"), total_n) * total_f
@@ -92,18 +97,19 @@ def select_k_best(scores: DataFrame, k_by_group: dict[str, int], group_col: str
             .select(group_col, "feature", "score", "rank", "selected"))
 
 
-def coded_long(df: DataFrame, codes: DataFrame, cols: list[str], label: str,
-               group_cols: list[str] | None = None) -> DataFrame:
-    """Rows ``(group..., feature, _class, _f)`` with each of ``cols`` replaced by its code.
+def code_sums(df: DataFrame, codes: DataFrame, cols: list[str], label: str,
+              group_cols: list[str] | None = None) -> DataFrame:
+    """Per column and class, the sum of the values' codes and the rows: ``(group..., feature, _class, _o, _n)``.
 
     ``codes`` is a :func:`frequency_codes` table (with ``group_cols`` when
-    codes are per group). The rows are unpivoted and joined with the codes
-    once; adaptive execution broadcasts the code table when it is small and
-    splits a hot value's partition when it is not.
+    codes are per group). Rows are counted by value and class before the codes
+    are joined, so a hot value costs one row per class.
     """
     group_cols = group_cols or []
     long = df.select(*group_cols, F.col(label).alias("_class"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols])))
-    coded = long.join(codes.select(*group_cols, F.col("column").alias("feature"), "value", "code"),
-                      [*group_cols, "feature", "value"])
-    return coded.select(*group_cols, "feature", "_class", F.col("code").cast("double").alias("_f"))
+    counts = long.groupBy(*group_cols, "feature", "value", "_class").agg(F.count(F.lit(1)).alias("_n"))
+    coded = counts.join(codes.select(*group_cols, F.col("column").alias("feature"), "value", "code"),
+                        [*group_cols, "feature", "value"])
+    return coded.groupBy(*group_cols, "feature", "_class").agg(
+        F.sum(F.col("code").cast("double") * F.col("_n")).alias("_o"), F.sum("_n").alias("_n"))

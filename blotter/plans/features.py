@@ -119,7 +119,7 @@ def _categorical_scores(records: DataFrame) -> DataFrame:
     kept = records.where(F.col("Category").isNotNull())
     for c in CATEGORICAL_FEATURES:
         kept = kept.where(F.col(c).isNotNull())
-    return FE.chi2_from_long(FE.coded_long(kept, codes, CATEGORICAL_FEATURES, "Category"))
+    return FE.chi2_from_sums(FE.code_sums(kept, codes, CATEGORICAL_FEATURES, "Category"))
 
 
 def chi2_categorical_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,8 +73,7 @@ def categorical_scores(records: DataFrame) -> DataFrame:
     counts = long.groupBy("line_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
     code = F.row_number().over(Window.partitionBy("line_id", "column").orderBy(F.col("n").desc(), "value")) - 1
     codes = counts.withColumn("code", code.cast("int"))
-    coded = FE.coded_long(kept, codes, CATEGORICAL, "Category", group_cols=LINE)
-    return FE.chi2_from_long(coded, LINE)
+    return FE.chi2_from_sums(FE.code_sums(kept, codes, CATEGORICAL, "Category", group_cols=LINE), LINE)
 
 
 def cluster_sizes(records: DataFrame, k: int = 39, seed: int = 0) -> DataFrame:
