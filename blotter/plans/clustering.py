@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import cluster as C
-from blotter.session import job_dir, source_tag
+from blotter.session import job_dir, new_version, source_tag
 from blotter.sources.tables import distinct_records, read_incident_log
 
 K = 39
@@ -16,7 +16,7 @@ def located(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record with both coordinates, 0.0 placeholders included."""
     return (distinct_records(read_incident_log(spark, tables_dir))
             .where(F.col("X").isNotNull() & F.col("Y").isNotNull())
-            .select("record_id", "X", "Y", "PdDistrict"))
+            .select("record_id", "X", "Y", "PdDistrict", "Category"))
 
 
 def location_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,12 +32,22 @@ def location_minibatch_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame
 def location_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every located incident with its k-means cluster (k = 39); sizes and centres are written."""
     result = C.kmeans(located(spark, tables_dir), "X", "Y", K, seed=0)
-    out = job_dir(spark, "location_clustering", source_tag(tables_dir))
-    result.centres.write.mode("overwrite").parquet(f"{out}/centres")
-    result.sizes.write.mode("overwrite").parquet(f"{out}/sizes")
+    out = new_version(job_dir(spark, "location_clustering", source_tag(tables_dir)))
+    result.centres.write.parquet(f"{out}/centres")
+    result.sizes.write.parquet(f"{out}/sizes")
     return result.assigned.select("record_id", "X", "Y", "cluster")
 
 
+def cluster_category_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offences in each of 39 k-means clusters: records per category and their share of the cluster."""
+    result = C.kmeans(located(spark, tables_dir), "X", "Y", K, seed=0)
+    counts = (result.assigned.where(F.col("Category").isNotNull())
+              .groupBy("cluster", "Category").agg(F.count("*").alias("n")))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("cluster"))
+    return counts.withColumn("share", share).join(result.centres.drop("n"), "cluster").select(
+        "cluster", "center_x", "center_y", "Category", "n", "share")
+
+
 def _sweep(results: list[tuple[str, int, C.Clustering]]) -> DataFrame:
     out = None
     for param, value, res in results:

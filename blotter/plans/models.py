@@ -14,7 +14,7 @@ from blotter.operators import naive_bayes as NB
 from blotter.operators import text_features as TF
 from blotter.operators import text_prep as TP
 from blotter.plans.text import TRAIN_VOCABULARY_SQL, _LABELLED_SQL
-from blotter.session import model_dir
+from blotter.session import model_dir, new_version
 from blotter.sources.tables import distinct_records, read_incident_log
 
 
@@ -45,7 +45,7 @@ def naive_bayes_scored(spark: SparkSession, tables_dir: str, smoothing: float =
     rows = labelled_records(spark, tables_dir).persist()
     model = fit_naive_bayes(rows, smoothing)
     if save_as:
-        path = model_dir(spark, tables_dir, save_as)
+        path = new_version(model_dir(spark, tables_dir, save_as))
         model.persist().save(path)
         model.unpersist()
         model = NB.NaiveBayesModel.load(spark, path)
@@ -188,6 +188,33 @@ SELECT predicted, count(*) AS n FROM ({NAIVE_BAYES_PREDICTIONS_SQL}) GROUP BY pr
 """
 
 
+def category_confusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories naive Bayes takes for which others, and the description most often behind it.
+
+    One row per pair of true and predicted class, right ones included: its test
+    records, their share of the true class, and their most frequent Descript
+    (ties go to the first in code-point order, null last).
+    """
+    texts = read_incident_log(spark, tables_dir).select("record_id", "Descript").distinct()
+    scored = naive_bayes_predictions(spark, tables_dir).join(texts, "record_id")
+    counts = scored.groupBy("Category", "predicted", "Descript").agg(F.count("*").alias("n"))
+    top = F.min(F.struct(-F.col("n"), F.col("Descript").isNull(), "Descript"))
+    pairs = counts.groupBy("Category", "predicted").agg(F.sum("n").alias("n"), top.alias("top"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("Category"))
+    return pairs.select("Category", "predicted", "n", share.alias("share"), F.col("top.Descript").alias("top_descript"))
+
+
+CATEGORY_CONFUSIONS_SQL = f"""
+WITH p AS ({NAIVE_BAYES_PREDICTIONS_SQL}),
+t AS (SELECT DISTINCT record_id, Descript FROM incident_log),
+c AS (SELECT Category, predicted, Descript, count(*) AS n FROM p JOIN t USING (record_id) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY Category, predicted ORDER BY n DESC, Descript NULLS LAST) AS place FROM c),
+g AS (SELECT Category, predicted, CAST(sum(n) AS BIGINT) AS n FROM c GROUP BY ALL)
+SELECT g.Category, g.predicted, g.n, g.n / sum(g.n) OVER (PARTITION BY g.Category) AS share, r.Descript AS top_descript
+FROM g JOIN r ON g.Category = r.Category AND g.predicted = r.predicted AND r.place = 1
+"""
+
+
 def prepare_features(spark: SparkSession, tables_dir: str, features: str = "counts") -> TP.TextFeatures:
     """Classifier inputs of the incident table with the prepared rows cached for several fits."""
     labelled = read_incident_log(spark, tables_dir).where(F.col("Category").isNotNull())
@@ -203,7 +230,7 @@ def fit_text_model(spark: SparkSession, tables_dir: str, kind: str, features: st
     prep = prep if prep is not None else prepare_features(spark, tables_dir, features)
     pipeline = CL.text_pipeline(prep, CL.fit(prep, kind, **params))
     if save_as:
-        pipeline.write().overwrite().save(model_dir(spark, tables_dir, save_as))
+        pipeline.save(new_version(model_dir(spark, tables_dir, save_as)))
     return pipeline, prep
 
 
@@ -246,10 +273,12 @@ def saved_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = None
     prep = prepare_features(spark, tables_dir)
     for name, kind in [("logistic_regression", "logistic"), ("random_forest", "random_forest")]:
-        pipeline, _ = fit_text_model(spark, tables_dir, kind, "counts", name, prep=prep)
+        pipeline, _ = fit_text_model(spark, tables_dir, kind, prep=prep)
+        path = new_version(model_dir(spark, tables_dir, name))
+        pipeline.save(path)
         test = _test_rows(prep)
         before = CL.score(pipeline, test).select("record_id", F.col("predicted").alias("_before"))
-        reloaded = PipelineModel.load(model_dir(spark, tables_dir, name))
+        reloaded = PipelineModel.load(path)
         after = CL.score(reloaded, test).select("record_id", "Category", "predicted")
         part = after.join(before, "record_id").select(
             F.lit(name).alias("model"), "record_id", "Category", "predicted",
@@ -259,7 +288,7 @@ def saved_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = fit_naive_bayes(rows)
     test = rows.where(~F.col("is_train"))
     before = NB.predict(fitted, test, "record_id", "terms").select("record_id", F.col("predicted").alias("_before"))
-    path = model_dir(spark, tables_dir, "naive_bayes")
+    path = new_version(model_dir(spark, tables_dir, "naive_bayes"))
     fitted.save(path)
     after = NB.predict(NB.NaiveBayesModel.load(spark, path), test, "record_id", "terms")
     nb = (test.select("record_id", "Category").join(after.select("record_id", "predicted"), "record_id")

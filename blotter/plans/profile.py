@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_event_time, time_of_day
+from blotter.operators import incidents
 from blotter.operators import profile as P
 from blotter.operators.rows import with_row_index, zip_rows
-from blotter.session import ensure_checkpoint_dir, job_dir, source_tag
+from blotter.session import ensure_checkpoint_dir, job_dir, new_version, source_tag
 from blotter.sources.tables import distinct_records, read_incident_log
 
 # Exact-pattern read of Dates in DuckDB, used by the SQL checks below.
@@ -30,13 +31,13 @@ def incident_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the typed table and, as a side output, the rows whose ``Dates``
     cannot be read (with all their original columns). Returns the typed table.
     """
-    out = job_dir(spark, "incident_load", source_tag(tables_dir))
+    out = new_version(job_dir(spark, "incident_load", source_tag(tables_dir)))
     typed = _typed(read_incident_log(spark, tables_dir))
-    typed.drop("Dates").write.mode("overwrite").parquet(f"{out}/typed")
+    typed.drop("Dates").write.parquet(f"{out}/typed")
     (typed.where(~F.col("date_ok"))
      .select("record_id", "Dates", "Category", "Descript", "DayOfWeek", "PdDistrict",
              "Resolution", "Address", "X", "Y")
-     .write.mode("overwrite").parquet(f"{out}/rejects"))
+     .write.parquet(f"{out}/rejects"))
     return spark.read.parquet(f"{out}/typed")
 
 
@@ -367,10 +368,10 @@ def incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "district_share": long(P.crosstab_shares(grid, "Category"), "district_share", F.col("Category"),
                                F.col("PdDistrict"), n=F.col("n"), value=F.col("share")),
     }
-    out = job_dir(spark, "incident_profile", source_tag(tables_dir))
+    out = new_version(job_dir(spark, "incident_profile", source_tag(tables_dir)))
     result = None
     for name, df in sections.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
         part = spark.read.parquet(f"{out}/{name}")
         result = part if result is None else result.unionByName(part)
     return result
@@ -403,3 +404,8 @@ def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPEATED_RECORDS_SQL = """
 SELECT record_id, count(*) AS copies FROM incident_log GROUP BY record_id HAVING count(*) > 1
 """
+
+
+def repair_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with its place, or the usual place of its address where its own is unknown."""
+    return incidents.repair_coordinates(distinct_records(read_incident_log(spark, tables_dir)))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+import re
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (partition coalescing and
 # skew-join splitting), a fixed session time zone, dynamic partition overwrite
-# for idempotent partitioned writes, and no web UI.
+# for idempotent partitioned writes, no web UI, and removal of lineage cuts
+# that nothing uses any more.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -42,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_KEY, None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every "
                 "executor can reach (for example on HDFS or object storage)")
@@ -66,10 +72,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def source_tag(path: str) -> str:
     """A short stable tag of an input path, to keep outputs of different inputs apart."""
-    import hashlib
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
+def new_version(folder: str) -> str:
+    """A folder of its own below ``folder`` for the output of one run.
+
+    Earlier runs' outputs stay as they are, so results that still read them
+    keep working. Names sort by time.
+    """
+    return posixpath.join(folder, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, folder: str, last_table: str) -> str | None:
+    """The newest version below ``folder`` that is complete, or None.
+
+    A version is complete once ``last_table``, which its run writes last, is.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(folder, "*", last_table, "_SUCCESS"))
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = [file.getPath().getParent().getParent().toString() for file in files or []]
+    return max(versions, default=None)
+
+
 def model_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where the job over ``tables_dir`` saves model ``name``."""
+    """Where the job over ``tables_dir`` saves the versions of model ``name``."""
     return job_dir(spark, "models", source_tag(tables_dir), name)

@@ -20,12 +20,14 @@ from blotter.operators import classify as CL
 from blotter.operators import evaluate as EV
 from blotter.operators import naive_bayes as NB
 from blotter.operators import text_prep as TP
-from blotter.plans.models import naive_bayes_scored as fit_saved_naive_bayes
-from blotter.session import model_dir
+from blotter.operators.incidents import combine_incidents
+from blotter.plans.models import fit_naive_bayes, labelled_records
+from blotter.plans.tuning import NAIVE_BAYES_SMOOTHING, smoothing_sweep
+from blotter.session import latest_version, model_dir, new_version
 from blotter.sources import payloads as PL
 from blotter.streaming import batch_analysis as BA
 from blotter.streaming.runner import run_payload_job, stream_dir
-from blotter.sources.tables import table_path
+from blotter.sources.tables import distinct_records, read_incident_log, table_path
 
 S = T.StringType()
 RECORDS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("position", T.IntegerType())]
@@ -119,15 +121,35 @@ def stream_batch_naive_bayes_metrics(spark: SparkSession, tables_dir: str) -> Da
                      lambda recs, lines, hold: BA.naive_bayes_metrics(recs, hold))
 
 
+def stream_batch_smoothing_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-line naive Bayes quality for smoothing 0 to 4, all lines of a micro-batch in one grouped job."""
+    def compute(recs, lines, hold):
+        rows = hold(BA.labelled(recs))
+        rows = rows.join(BA.eligible_lines(rows).select("line_id"), "line_id", "left_semi")
+        return smoothing_sweep(rows, NAIVE_BAYES_SMOOTHING, "key", BA.LINE).withColumnRenamed("value", "smoothing")
+
+    return _per_line(spark, tables_dir, "batch_smoothing_sweep",
+                     "line_id bigint, smoothing double, weighted_f1 double, accuracy double, n_flagged bigint", compute)
+
+
+def combined_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record export and the streamed incidents in one table that holds each incident once."""
+    export = distinct_records(read_incident_log(spark, tables_dir))
+    return combine_incidents(export, payload_ingest(spark, tables_dir))
+
+
 def score_payloads_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every streamed record with the naive Bayes model saved from the incident table.
 
-    The model is fitted on the incident table's training records and saved,
-    then loaded once; the stream only applies it.
+    The newest saved model serves. Only where there is none is one fitted on the
+    incident table's training records and saved; the stream only applies it.
     """
-    fit_saved_naive_bayes(spark, tables_dir).limit(1).collect()
-    model = NB.NaiveBayesModel.load(spark, model_dir(spark, tables_dir, "naive_bayes"))
-    model.weights = model.weights.persist()
+    saved = model_dir(spark, tables_dir, "naive_bayes")
+    path = latest_version(spark, saved, "params")
+    if path is None:
+        path = new_version(saved)
+        fit_naive_bayes(labelled_records(spark, tables_dir)).save(path)
+    model = NB.NaiveBayesModel.load(spark, path)
 
     def compute(recs, lines, hold):
         docs = recs.select("line_id", "position", "Category",
@@ -180,8 +202,7 @@ def stream_batch_analysis(spark: SparkSession, tables_dir: str, parallelism: int
         nb_scored, nb_model = BA.naive_bayes_scored(rows)
         for table in (nb_model.classes, nb_model.summary, nb_model.weights):
             hold(table)
-        epoch_models = posixpath.join(root, "models", f"run={recs.sparkSession.sparkContext.applicationId}")
-        nb_model.save(posixpath.join(epoch_models, "naive_bayes"))
+        nb_model.save(new_version(posixpath.join(root, "models", "naive_bayes")))
         scored = nb_scored.select("line_id", F.lit("naive_bayes").alias("model"), "Category", "predicted")
         line_ids = [r[0] for r in elig.select("line_id").collect()]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:

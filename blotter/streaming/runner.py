@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from blotter.session import job_dir, source_tag
 from blotter.sources.tables import PAYLOAD_LINES_SCHEMA, table_path
 
+MAX_FILES_KEY = "blotter.stream.maxFilesPerTrigger"
+
 BatchFn = Callable[[DataFrame, int, Callable[[DataFrame], DataFrame]], dict[str, DataFrame]]
 
 
@@ -53,11 +55,13 @@ def run_payload_job(spark: SparkSession, tables_dir: str, name: str, fn: BatchFn
     ``fn(batch, epoch_id, hold)`` returns the micro-batch's tables; ``hold``
     persists a DataFrame that several tables reuse until they are written.
     The stream runs with an available-now trigger: it processes what has
-    arrived since the last checkpoint and stops. Results are read back from
-    the written tables.
+    arrived since the last checkpoint and stops. A micro-batch takes at most as
+    many files as the session setting ``blotter.stream.maxFilesPerTrigger`` says
+    (100 if unset). Results are read back from the written tables.
     """
     source = table_path(tables_dir, "payload_lines")
     out = stream_dir(spark, name, source)
+    most_files = int(spark.conf.get(MAX_FILES_KEY, "100"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         held: list[DataFrame] = []
@@ -74,7 +78,7 @@ def run_payload_job(spark: SparkSession, tables_dir: str, name: str, fn: BatchFn
             for df in held:
                 df.unpersist()
 
-    query = (read_payload_stream(spark, source).writeStream
+    query = (read_payload_stream(spark, source, most_files).writeStream
              .queryName(f"{name}_{os.getpid()}_{abs(hash(out)) % 10_000}")
              .option("checkpointLocation", posixpath.join(out, "_checkpoint"))
              .trigger(availableNow=True)
