@@ -16,6 +16,8 @@ from blotter.session import ensure_checkpoint_dir
 from blotter.sources.tables import table_path
 
 BLOCK_WORDS = 100_000
+#: In so many parts the rows of a source are joined with its plan.
+JOIN_PARTS = 64
 
 
 def mixing_exponent(sources: DataFrame, max_repeats: float | None = None,
@@ -80,7 +82,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # A block holds about as many words in every source, so a large source is
     # spread over many blocks, and only sums of blocks are put in order.
-    dealt = sized.join(plan, "source").withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), "blocks"))
+    # The rows of one source are joined in many tasks, each with its own copy of the plan.
+    plan = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    parted = sized.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(JOIN_PARTS)).cast("int"))
+    dealt = parted.join(plan, ["source", "part"]).drop("part").withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), "blocks"))
     in_order = Window.partitionBy("source").orderBy(F.xxhash64("block", F.lit(seed + 1)), "block")
     blocks = (dealt.groupBy("source", "block").agg(F.sum("n_words").alias("block_sum"))
               .withColumn("before", F.sum("block_sum").over(in_order) - F.col("block_sum")))
