@@ -77,24 +77,22 @@ def class_labels(train: DataFrame, group_cols: list[str], class_col: str = "Cate
     return counts.withColumn("label", (F.row_number().over(w) - 1).cast("int"))
 
 
-def term_counts(docs: DataFrame, key: str, terms: str, vocab: DataFrame,
-                group_cols: list[str]) -> DataFrame:
-    """(group..., key, term, count) of vocabulary terms in each row's ``terms``."""
-    exploded = docs.select(*group_cols, key, F.explode(terms).alias("term"))
-    counted = exploded.groupBy(*group_cols, key, "term").agg(F.count(F.lit(1)).cast("double").alias("count"))
-    return counted.join(vocab.select(*group_cols, "term"), [*group_cols, "term"], "left_semi")
-
-
-def fit(train: DataFrame, key: str, terms: str, vocab: DataFrame, group_cols: list[str] | None = None,
+def fit(train: DataFrame, terms: str, vocab: DataFrame, group_cols: list[str] | None = None,
         smoothing: float = 1.0, classes: DataFrame | None = None) -> NaiveBayesModel:
-    """Fit on ``train`` rows (group..., key, Category, terms) over ``vocab`` (group..., term)."""
+    """Fit on ``train`` rows (group..., Category, terms) over ``vocab`` (group..., term).
+
+    Rows with the same class and terms are counted first, so a description
+    that many records share is split into its terms once.
+    """
     group_cols = group_cols or []
     s = float(smoothing)
     classes = classes if classes is not None else class_labels(train, group_cols)
-    counts = term_counts(train, key, terms, vocab, group_cols).persist()
-    labelled = counts.join(train.select(*group_cols, key, "Category"), [*group_cols, key]).join(
-        classes.select(*group_cols, "Category", "label"), [*group_cols, "Category"])
-    n_ct = labelled.groupBy(*group_cols, "term", "label").agg(F.sum("count").alias("n_ct"))
+    texts = train.groupBy(*group_cols, "Category", terms).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = (texts.select(*group_cols, "Category", "n_rows", F.explode(terms).alias("term"))
+              .groupBy(*group_cols, "Category", "term").agg(F.sum("n_rows").cast("double").alias("n_ct")))
+    n_ct = (counts.join(vocab.select(*group_cols, "term"), [*group_cols, "term"], "left_semi")
+            .join(classes.select(*group_cols, "Category", "label"), [*group_cols, "Category"])
+            .select(*group_cols, "term", "label", "n_ct"))
     totals = n_ct.groupBy(*group_cols, "label").agg(F.sum("n_ct").alias("t_c"))
     v = vocab.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("V"))
     per_class = (classes.join(totals, [*group_cols, "label"], "left")
@@ -139,16 +137,19 @@ def _log_ratio(num: Column, den: Column) -> Column:
 def predict(model: NaiveBayesModel, docs: DataFrame, key: str, terms: str) -> DataFrame:
     """(group..., key, label, predicted, all_neg_inf) for rows (group..., key, terms).
 
-    Each row's term counts are joined with the per-term weight vectors (a
-    small table per group, broadcast by adaptive execution when it fits) and
-    summed element-wise with the class priors in the JVM.
+    Each distinct list of terms is scored once, and the rows take the
+    prediction of theirs. Its term counts are joined with the per-term weight
+    vectors (a small table per group, broadcast by adaptive execution when it
+    fits) and summed element-wise with the class priors in the JVM.
     """
     g = model.group_cols
-    vocab = model.weights.select(*g, "term")
-    counts = term_counts(docs, key, terms, vocab, g)
+    docs = docs.select(*g, key, F.coalesce(terms, F.array().cast("array<string>")).alias("_text"))
+    texts = docs.select(*g, "_text").distinct()
+    counts = (texts.select(*g, "_text", F.explode("_text").alias("term"))
+              .groupBy(*g, "_text", "term").agg(F.count(F.lit(1)).cast("double").alias("count")))
     contrib = (counts.join(model.weights, [*g, "term"])
-               .groupBy(*g, key).agg(F.collect_list(F.struct("count", "w")).alias("_terms")))
-    rows = docs.select(*g, key).join(contrib, [*g, key], "left")
+               .groupBy(*g, "_text").agg(F.collect_list(F.struct("count", "w")).alias("_terms")))
+    rows = texts.join(contrib, [*g, "_text"], "left")
     if g:
         rows = rows.join(model.summary.select(*g, "priors", "labels"), g)
         priors, labels = F.col("priors"), F.col("labels")
@@ -163,9 +164,10 @@ def predict(model: NaiveBayesModel, docs: DataFrame, key: str, terms: str) -> Da
     scored = rows.withColumn("_s", scores)
     best = F.array_max("_s")
     label = (F.array_position("_s", best) - 1).cast("int")
-    return scored.select(*g, key, label.alias("label"),
-                         F.element_at(labels, label + 1).alias("predicted"),
-                         (best == F.lit(NEG_INF)).alias("all_neg_inf"))
+    predicted = scored.select(*g, "_text", label.alias("label"),
+                              F.element_at(labels, label + 1).alias("predicted"),
+                              (best == F.lit(NEG_INF)).alias("all_neg_inf"))
+    return docs.join(predicted, [*g, "_text"]).drop("_text")
 
 
 def grouped_vocabulary(train: DataFrame, terms: str, group_cols: list[str]) -> DataFrame:

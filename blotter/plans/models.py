@@ -27,7 +27,7 @@ def labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                           description_terms(F.col("Descript")).alias("terms"))
 
 
-def fit_naive_bayes(rows: DataFrame, smoothing: float = 1.0, key: str = "record_id",
+def fit_naive_bayes(rows: DataFrame, smoothing: float = 1.0,
                     group_cols: list[str] | None = None) -> NB.NaiveBayesModel:
     """Naive Bayes over the training rows' vocabulary and classes (per group when given)."""
     group_cols = group_cols or []
@@ -36,13 +36,13 @@ def fit_naive_bayes(rows: DataFrame, smoothing: float = 1.0, key: str = "record_
         vocab = NB.grouped_vocabulary(train, "terms", group_cols)
     else:
         vocab = TF.vocabulary(train, "terms").select("term", "term_index")
-    return NB.fit(train, key, "terms", vocab, group_cols, smoothing)
+    return NB.fit(train, "terms", vocab, group_cols, smoothing)
 
 
 def naive_bayes_scored(spark: SparkSession, tables_dir: str, smoothing: float = 1.0,
                        save_as: str | None = "naive_bayes") -> DataFrame:
     """Test rows (record_id, Category, predicted, label, all_neg_inf) of naive Bayes."""
-    rows = labelled_records(spark, tables_dir).persist()
+    rows = labelled_records(spark, tables_dir)
     model = fit_naive_bayes(rows, smoothing)
     if save_as:
         path = new_version(model_dir(spark, tables_dir, save_as))

@@ -140,7 +140,7 @@ def naive_bayes_scored(rows: DataFrame, smoothing: float = 1.0) -> tuple[DataFra
     The fitted model's tables are persisted; the caller unpersists them
     once the predictions are written.
     """
-    model = fit_naive_bayes(rows, smoothing, "key", LINE).persist()
+    model = fit_naive_bayes(rows, smoothing, LINE).persist()
     test = rows.where(~F.col("is_train"))
     pred = NB.predict(model, test, "key", "terms")
     scored = test.select("line_id", "key", "Category").join(pred, ["line_id", "key"])

@@ -9,25 +9,20 @@ Each payload line is one analysis batch: results are computed per
 
 from __future__ import annotations
 
-import posixpath
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators import classify as CL
 from blotter.operators import evaluate as EV
 from blotter.operators import naive_bayes as NB
-from blotter.operators import text_prep as TP
 from blotter.operators.incidents import combine_incidents
 from blotter.plans.models import fit_naive_bayes, labelled_records
 from blotter.plans.tuning import NAIVE_BAYES_SMOOTHING, smoothing_sweep
 from blotter.session import latest_version, model_dir, new_version
 from blotter.sources import payloads as PL
 from blotter.streaming import batch_analysis as BA
-from blotter.streaming.runner import run_payload_job, stream_dir
-from blotter.sources.tables import distinct_records, read_incident_log, table_path
+from blotter.streaming.runner import run_payload_job
+from blotter.sources.tables import distinct_records, read_incident_log
 
 S = T.StringType()
 RECORDS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("position", T.IntegerType())]
@@ -164,57 +159,26 @@ def score_payloads_with_saved_model(spark: SparkSession, tables_dir: str) -> Dat
                      "line_id bigint, position int, Category string, predicted string", compute)
 
 
-MODELS = [("logistic_regression", "logistic"), ("random_forest", "random_forest")]
-
-
-def _fit_line(rows: DataFrame, line_id: int, models_root: str) -> list[DataFrame]:
-    """Fit the two MLlib models on one line's training rows; return their scored test rows."""
-    line_rows = rows.where(F.col("line_id") == line_id).select("key", "Category", "Descript", "is_train")
-    prep = TP.prepare(line_rows, key="key", split=F.col("is_train"))
-    test = prep.data.where(~F.col("is_train"))
-    out = []
-    for name, kind in MODELS:
-        fitted = CL.fit(prep, kind)
-        CL.text_pipeline(prep, fitted).write().overwrite().save(
-            posixpath.join(models_root, f"line_id={line_id}", name))
-        out.append(CL.scored_by_model(fitted, test, prep.labels).select(
-            F.lit(line_id).cast("long").alias("line_id"), F.lit(name).alias("model"), "Category", "predicted"))
-    return out
+def stream_batch_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line: naive Bayes retrained on the line's records, saved, and judged on those held out.
 
-
-def stream_batch_analysis(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
-    """Per line: retrain logistic regression, naive Bayes and random forest on the line's records.
-
-    Metrics per line and model: weighted_f1, accuracy, and pair precision,
-    recall and f1 of the line's second most frequent training class against
-    its first. Lines without test records or with fewer than two training
-    classes are skipped. Naive Bayes for all lines of a micro-batch is one
-    grouped job; the MLlib models are fitted line by line, several lines at
-    a time, and every fitted model is saved under the line's id.
+    Metrics: weighted_f1, accuracy, and precision, recall and f1 of the line's
+    second most frequent training class against its first. Lines without test
+    records or with fewer than two training classes are skipped. One grouped job
+    fits the models of all lines in a micro-batch; their tables hold the line_id.
     """
-    root = stream_dir(spark, "batch_analysis", table_path(tables_dir, "payload_lines"))
-    schema = "line_id bigint, batch_size bigint, model string, metric string, value double"
-
     def compute(recs, lines, hold):
         rows = hold(BA.labelled(recs))
-        elig = hold(BA.eligible_lines(rows).where(F.col("n_train_classes") >= 2))
-        rows = hold(rows.join(elig.select("line_id"), "line_id", "left_semi"))
-        nb_scored, nb_model = BA.naive_bayes_scored(rows)
-        for table in (nb_model.classes, nb_model.summary, nb_model.weights):
+        lines = hold(BA.eligible_lines(rows).where(F.col("n_train_classes") >= 2).select("line_id", "batch_size"))
+        scored, model = BA.naive_bayes_scored(rows.join(lines, "line_id", "left_semi"))
+        for table in (model.classes, model.summary, model.weights):
             hold(table)
-        nb_model.save(new_version(posixpath.join(root, "models", "naive_bayes")))
-        scored = nb_scored.select("line_id", F.lit("naive_bayes").alias("model"), "Category", "predicted")
-        line_ids = [r[0] for r in elig.select("line_id").collect()]
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            parts = list(pool.map(lambda i: _fit_line(rows, i, posixpath.join(root, "models")), line_ids))
-        for group in parts:
-            for part in group:
-                scored = scored.unionByName(part)
-        pair = (nb_model.classes.groupBy("line_id").agg(
-            F.max(F.when(F.col("label") == 0, F.col("Category"))).alias("_c0"),
-            F.max(F.when(F.col("label") == 1, F.col("Category"))).alias("_c1")))
-        metrics = EV.metric_rows(scored.join(pair, "line_id"), "_c0", "_c1", ["line_id", "model"])
-        return metrics.join(elig.select("line_id", "batch_size"), "line_id").select(
-            "line_id", "batch_size", "model", "metric", "value")
-
-    return _per_line(spark, tables_dir, "batch_analysis", schema, compute)
+        model.save(new_version(model_dir(spark, tables_dir, "batch_naive_bayes")))
+        pair = model.classes.groupBy("line_id").agg(
+            F.max(F.when(F.col("label") == 0, F.col("Category"))).alias("first_class"),
+            F.max(F.when(F.col("label") == 1, F.col("Category"))).alias("second_class"))
+        metrics = EV.metric_rows(scored.join(pair, "line_id"), "first_class", "second_class", BA.LINE)
+        return metrics.join(lines, "line_id").select("line_id", "batch_size", "metric", "value")
+
+    return _per_line(spark, tables_dir, "batch_naive_bayes_report",
+                     "line_id bigint, batch_size bigint, metric string, value double", compute)

@@ -48,7 +48,7 @@ def test_vocabulary_and_naive_bayes(spark, odd):
     for df in (rows.coalesce(1), rows.repartition(11)):
         train = df.where("is_train")
         vocab = TF.vocabulary(train, "terms")
-        model = NB.fit(train, "record_id", "terms", vocab.select("term", "term_index"), [], 1.0)
+        model = NB.fit(train, "terms", vocab.select("term", "term_index"), [], 1.0)
         pred = NB.predict(model, df.where(~F.col("is_train")), "record_id", "terms")
         results.append((_rows(vocab), _rows(pred.select("record_id", "predicted"))))
     assert results[0] == results[1]

@@ -8,7 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.naive_bayes import NaiveBayesModel
 from blotter.plans import payloads as P
+from blotter.session import latest_version, model_dir
 from blotter.sources import payloads as PL
 from blotter.sources.tables import read_payload_lines
 from blotter.streaming import batch_analysis as BA
@@ -106,16 +108,18 @@ def test_cluster_sweep_laws(spark):
         assert sorted(r["cluster"] for r in rs) == list(range(len(rs)))
 
 
-def test_batch_analysis_laws(spark, sf0001):
-    rows = J.stream_batch_analysis(spark, sf0001).collect()
-    assert rows
-    assert {r["model"] for r in rows} == {"logistic_regression", "naive_bayes", "random_forest"}
+def test_naive_bayes_report_agrees_with_metrics_and_saves_models(spark, sf0001):
+    rows = J.stream_batch_naive_bayes_report(spark, sf0001).collect()
+    assert {r["metric"] for r in rows} == {"accuracy", "weighted_f1", "precision", "recall", "f1"}
     assert all(r["value"] is None or 0.0 <= r["value"] <= 1.0 for r in rows)
     nb = {r["line_id"]: r for r in J.stream_batch_naive_bayes_metrics(spark, sf0001).collect()}
     for r in rows:
-        if r["model"] == "naive_bayes" and r["metric"] in ("accuracy", "weighted_f1"):
+        if r["metric"] in ("accuracy", "weighted_f1"):
             assert abs(r["value"] - nb[r["line_id"]][r["metric"]]) < 1e-12
             assert r["batch_size"] == nb[r["line_id"]]["batch_size"]
+    saved = latest_version(spark, model_dir(spark, sf0001, "batch_naive_bayes"), "params")
+    lines = NaiveBayesModel.load(spark, saved).summary.select("line_id").collect()
+    assert {r["line_id"] for r in lines} == {r["line_id"] for r in rows}
 
 
 def test_failed_batch_is_rewritten_once_on_restart(spark, odd):
