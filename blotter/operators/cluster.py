@@ -93,12 +93,24 @@ def _finish(assigned: DataFrame, x: str, y: str, group_cols: list[str],
 
 
 def kmeans(points: DataFrame, x: str, y: str, k: int, seed: int = 0, max_iter: int = 300) -> Clustering:
-    """Full-batch k-means with MLlib, run to convergence; empty centres are dropped."""
+    """Full-batch k-means, run to convergence; empty centres are dropped.
+
+    MLlib does up to ``max_iter`` iterations; if centres still move then, more
+    follow from where it stopped until no point changes its centre.
+    """
     vec = VectorAssembler(inputCols=[x, y], outputCol="_xy").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_xy",
                    predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec).drop("_xy")
-    return _finish(assigned, x, y, [])
+    if model.summary.numIter < max_iter:
+        return _finish(model.transform(vec).drop("_xy"), x, y, [])
+    centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
+    while True:
+        assigned = assign(points, x, y, centres).drop("distance")
+        means = {r[0]: (r[1], r[2]) for r in assigned.groupBy("cluster").agg(F.avg(x), F.avg(y)).collect()}
+        centres = [(i, *means.get(i, (cx, cy))) for i, cx, cy in centres]
+        now = nearest(F.col(x), F.col(y), centre_literal(centres))["cluster"]
+        if assigned.where(F.col("cluster") != now).isEmpty():
+            return _finish(assigned, x, y, [])
 
 
 def minibatch_kmeans(points: DataFrame, x: str, y: str, key: str, k: int, batch_size: int,

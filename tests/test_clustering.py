@@ -29,9 +29,10 @@ def _check_laws(points: np.ndarray, assigned: np.ndarray, centres: dict, k: int,
             assert np.allclose(members.mean(axis=0), centres[c], rtol=1e-6)
 
 
-def test_location_clustering_laws(spark, sf0001):
+@pytest.mark.parametrize("max_iter", [1, 300])
+def test_location_clustering_laws(spark, sf0001, max_iter):
     pts = J.located(spark, sf0001)
-    res = C.kmeans(pts, "X", "Y", 39, seed=0)
+    res = C.kmeans(pts, "X", "Y", 39, seed=0, max_iter=max_iter)
     rows = res.assigned.select("X", "Y", "cluster").collect()
     centres = {r["cluster"]: (r["center_x"], r["center_y"]) for r in res.centres.collect()}
     points = np.array([[r["X"], r["Y"]] for r in rows])
