@@ -172,8 +172,9 @@ def sample_pieces(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary) ->
         for n in range(1, min(i, longest) + 1):
             weights[n - 1, here] *= total[base[i - n]:base[i - n] + words]
         total[here] = weights[:, here].sum(axis=0)
-    reached = np.ascontiguousarray(np.cumsum(weights, axis=0).T)
-    ids = np.ascontiguousarray(ids.T)
+    for n in range(1, longest):
+        weights[n] += weights[n - 1]
+    reached = np.ascontiguousarray(weights.T)
 
     # Backward: draw the piece that ends each word, then the one before it.
     owner = np.searchsorted(begins, starts, side="right") - 1
@@ -185,7 +186,7 @@ def sample_pieces(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary) ->
         chance = (mix64(seeds[active] + np.uint64(len(drawn) + 1)) >> np.uint64(11)) / float(1 << 53)
         sums = reached[at]
         length = np.minimum((sums <= (chance * sums[:, -1])[:, None]).sum(axis=1), longest - 1)
-        drawn.append((active, ids[at, length]))
+        drawn.append((active, ids[length, at]))
         on = end > length
         active, word, end = active[on], word[on], (end - length - 1)[on]
     count = np.zeros(len(starts), np.int64)
