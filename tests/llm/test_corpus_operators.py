@@ -173,6 +173,19 @@ def test_language_model_prefers_what_it_has_read(spark):
     assert got[901].score / 4 < got[0].score / 81
 
 
+def test_language_model_counts_pairs_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "CHUNK_BYTES", 20_000)
+    draw = random.Random(2)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in draw.choices(range(3000), k=50))) for i in range(1, 1000)]
+    rows += [(1000, " ".join(f"a{k} b{k}" for k in range(50))), (2000, " ".join(f"a{k} b{k + 1}" for k in range(50)))]
+    got = {r.doc_id: r for r in ngram_lm.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), "doc_id >= 1000").collect()}
+    assert got[1000].train_tokens == 999 * 101 and got[1000].n_known == got[2000].n_known == 101
+    assert got[1000].base_score == pytest.approx(got[2000].base_score, abs=1)
+    # Each b is certain after its own a, and one of thousands of words after any other.
+    assert got[1000].score > got[2000].score + 50 * 2
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="needs TOKENIZER_DIR")
 def test_pieces(docs, by_id):
     rows = {r.doc_id: r for r in pieces.encode_texts(docs, MODEL).collect()}
