@@ -1,6 +1,7 @@
 """License notices in text, found by an exact set-similarity join with templates.
 
-Texts are cut into blocks: their lines, and long lines into overlapping windows.
+Texts are cut into blocks: their lines, long lines in overlapping windows, and
+windows over the whole text that cross a line break, as notices are often wrapped.
 A block meets a template if it holds at least a given share of the template's
 words. The words are ordered by how many blocks of the corpus hold them, rarest
 first. A block that meets the threshold must then share a word with the short
@@ -39,31 +40,47 @@ TEMPLATES = [
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
+#: The least length of a window; windows overlap by half.
 BLOCK_WORDS = 64
 
 
+def window_words(templates: list[tuple[str, str]]) -> int:
+    """The length of windows of which one holds any notice whole, with a quarter of other words in it."""
+    longest = max((len(hash_text(text)) for _, text in templates), default=0)
+    return max(BLOCK_WORDS, 2 * (longest + longest // 4))
+
+
+def hash_text(text: str) -> np.ndarray:
+    """The hashes of the words of one text."""
+    return word_hashes(pa.array([text], pa.string()), ALPHANUMERIC)[0]
+
+
 def _blocks(words: np.ndarray, begins: np.ndarray, starts: np.ndarray, breaks: np.ndarray,
-            vocabulary: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+            vocabulary: np.ndarray, length: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """For each block with a word of ``vocabulary``: text, first word, words, their places in ``vocabulary``."""
     found = np.searchsorted(vocabulary, words)
     found[found == len(vocabulary)] = 0
     known = np.flatnonzero(vocabulary[found] == words)
-    edges = np.unique(np.concatenate([begins, np.searchsorted(starts, breaks)]))
-    line = np.searchsorted(edges, known, side="right") - 1
-    for i in np.split(known, np.flatnonzero(np.diff(line)) + 1) if len(known) else []:
-        start, end = (int(x) for x in edges[np.searchsorted(edges, i[0], side="right") - 1:][:2])
-        text = int(np.searchsorted(begins, i[0], side="right")) - 1
-        for a in range(start, max(start + 1, end - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            b = min(a + BLOCK_WORDS, end)
-            inside = i[np.searchsorted(i, a):np.searchsorted(i, b)]
-            if len(inside):
-                yield text, a - int(begins[text]), b - a, np.unique(found[inside])
-
-
-def _scan(batch: pa.RecordBatch, vocabulary: np.ndarray):
+    lines = np.unique(np.concatenate([begins, np.searchsorted(starts, breaks)]))
+    line_of = np.repeat(np.arange(len(lines) - 1), np.diff(lines))
+    for edges in (lines, np.unique(begins)):
+        part = np.searchsorted(edges, known, side="right") - 1
+        for i in np.split(known, np.flatnonzero(np.diff(part)) + 1) if len(known) else []:
+            start, end = (int(x) for x in edges[np.searchsorted(edges, i[0], side="right") - 1:][:2])
+            text = int(np.searchsorted(begins, i[0], side="right")) - 1
+            for a in range(start, max(start + 1, end - length // 2), length // 2):
+                b = min(a + length, end)
+                if edges is not lines and line_of[a] == line_of[b - 1]:
+                    continue  # the blocks of that line hold it
+                inside = i[np.searchsorted(i, a):np.searchsorted(i, b)]
+                if len(inside):
+                    yield text, a - int(begins[text]), b - a, np.unique(found[inside])
+
+
+def _scan(batch: pa.RecordBatch, vocabulary: np.ndarray, length: int):
     words, begins, starts = word_hashes(batch.column(1), ALPHANUMERIC, positions=True)
     breaks = np.flatnonzero(text_bytes(batch.column(1))[0] == 0x0A)
-    return words, begins, _blocks(words, begins, starts, breaks, vocabulary)
+    return words, begins, _blocks(words, begins, starts, breaks, vocabulary, length)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
@@ -79,13 +96,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = [np.unique(hash_words(text.split(), ALPHANUMERIC)) for _, text in templates]
+    sets = [np.unique(hash_text(text)) for _, text in templates]
+    length = window_words(templates)
     vocabulary = np.unique(np.concatenate(sets))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary), np.int64)
         for batch in small_batches(batches, 1):
-            for *_, places in _scan(batch, vocabulary)[2]:
+            for *_, places in _scan(batch, vocabulary, length)[2]:
                 total[places] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "blocks"])
 
@@ -104,7 +122,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            words, begins, blocks = _scan(batch, vocabulary)
+            words, begins, blocks = _scan(batch, vocabulary, length)
             rows = [{"id": i, "n_words": int(n), "places": [], "labels": set(), "blocks": []}
                     for i, n in zip(batch.column(0).to_pylist(), np.diff(begins))]
             for phrase, label in named:

@@ -122,6 +122,16 @@ def test_license_scan(spark):
     assert got[2].blocks[0].containment == pytest.approx(4 / 5) and got[3].score == 0
 
 
+def test_license_notices_may_be_wrapped(spark):
+    notices = {label: text.split() for label, text in license_scan.TEMPLATES if label in ("mit", "bsd", "mpl")}
+    rows = [(label, "word " * 45 + "\n" + " ".join(x[:len(x) // 2]) + "\n * " + " ".join(x[len(x) // 2:]) + "\nword") for label, x in notices.items()]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {x: x for x in notices}
+    long = " ".join(f"term{i}" for i in range(150))
+    df = spark.createDataFrame([(i, "word " * i + long + " word" * 200) for i in (0, 70, 140)], "doc_id long, text string")
+    assert {r.labels for r in license_scan.scan_licenses(df, templates=[("own", long)]).collect()} == {"own"}
+
+
 def test_fingerprints(docs, by_id):
     got = {r.doc_id: np.frombuffer(r.fingerprint, ">u8") for r in fingerprints.text_fingerprints(docs).collect()}
     assert len(got) == len(by_id)
