@@ -43,15 +43,36 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.lit("//"), host, path, F.when(query != "", F.concat(F.lit("?"), F.ltrim(query, F.lit("&")))).otherwise(""))
 
 
+def absolute_address(link: Column, url: Column) -> Column:
+    """The address that ``link`` means on the page at ``url``; null for other schemes and places on the page."""
+    origin = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.when(link.startswith("/"), F.regexp_extract(link, r"(?s)^[^?#]*", 0)).otherwise(
+        F.concat(F.coalesce(F.nullif(F.regexp_extract(url_path(url), r"(?s)^.*/", 0), F.lit("")), F.lit("/")),
+                 F.regexp_extract(link, r"(?s)^[^?#]*", 0)))
+    # "." stays in a folder and ".." leaves it; both name a folder at the end of a path.
+    steps = F.aggregate(
+        F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/"), F.expr("CAST(array() AS array<string>)"),
+        lambda above, step: F.when(step == ".", above).when(step == "..", F.slice(above, F.lit(1), F.greatest(F.size(above) - 1, F.lit(1))))
+        .otherwise(F.concat(above, F.array(step))))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when(link.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|#|$)"), F.lit(None))
+            .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^.*?:(?=//)", 0), link))
+            .when(link.startswith("?"), F.concat(origin, url_path(url), link))
+            .otherwise(F.concat(origin, F.array_join(steps, "/"), F.regexp_extract(link, r"(?s)[?#].*$", 0))))
+
+
 def link_edges(pages: DataFrame) -> DataFrame:
-    """Columns url and same_as: canonical links, refresh redirects and plain addresses."""
+    """Columns url and same_as: canonical links, refresh redirects, and the plain addresses of all these."""
     href = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
     refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
-    targets = F.array(plain_address(F.col("url")),
-                      *(F.regexp_extract("html", pattern, 1) for pattern in (href, refresh)))
-    edges = pages.where(F.col("url").contains("://")).select("url", F.explode(targets).alias("same_as"))
-    whole = F.when(F.col("same_as").startswith("//"), F.col("same_as")).otherwise(plain_address(F.col("same_as")))
-    return edges.where("same_as LIKE '//%' OR same_as LIKE '%://%'").select("url", whole.alias("same_as"))
+    links = F.array(F.lit(None), *(F.regexp_extract("html", pattern, 1) for pattern in (href, refresh)))
+    links = pages.where(F.col("url").contains("://")).select("url", F.explode(links).alias("link")).where("link IS NULL OR link <> ''")
+    targets = links.select("url", F.when(F.col("link").isNull(), F.col("url")).otherwise(
+        absolute_address(F.col("link"), F.col("url"))).alias("target")).where("target IS NOT NULL")
+    # The target stays a node of its own, as rules may need what its plain address lacks.
+    both = F.array(F.struct("url", F.col("target").alias("same_as")),
+                   F.struct(F.col("target").alias("url"), plain_address(F.col("target")).alias("same_as")))
+    return targets.select(F.inline(both)).where("url <> same_as")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,13 +102,15 @@ def judge_urls(pages: DataFrame, edges: DataFrame, rules: DataFrame, id_col: str
 
     ``edges`` links equivalent addresses (see :func:`link_edges`). A url keeps
     the verdict of its own rule. Otherwise it is allowed if a rule allows any
-    equivalent address, blocked if a rule blocks one, and else allowed. A null
+    equivalent address, blocked if a rule blocks one, and else allowed; that
+    address need not be a row of ``pages``. A null
     or malformed url has an empty host and path, fits no rule and is allowed.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    fits = fitting_rules(pages.where("url IS NOT NULL"), rules).checkpoint()
     nodes = connected_components(edges)
     nodes = nodes.unionByName(nodes.select(F.col("component").alias("node"), "component").distinct())
+    addresses = pages.select("url").unionByName(nodes.select(F.col("node").alias("url")))
+    fits = fitting_rules(addresses.where(F.col("url").contains("://")), rules).checkpoint()
     named = fits.join(nodes.withColumnRenamed("node", "url"), "url")
     decided = named.groupBy("component").agg(F.min("rule_verdict").alias("shared_verdict"))  # allow sorts first
     shared = nodes.join(decided, "component").select(F.col("node").alias("url"), "shared_verdict")

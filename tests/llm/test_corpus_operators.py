@@ -112,6 +112,19 @@ def test_url_rules_reach_equivalent_pages(spark):
         7: ("", "", None, "allow"), 8: ("", "", None, "allow"), 9: ("a.net", "", None, "allow")}
 
 
+def test_url_rules_reach_addresses_that_are_no_pages(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [("http://a.com/1", link("http://gone.net/")), ("http://b.com/2", '<meta http-equiv=refresh content="0; url=http://c.org/fr/x">'),
+            ("http://example.com/3", link("/de/x")), ("http://example.com/en/4", link("../de/./x?a=1")), ("https://d.com/5", link("//gone.net/y")),
+            ("http://example.com/6", link("de/")), ("http://e.com/7", link("mailto:x@gone.net")), ("http://www.net.com/8", link("#top"))]
+    pages = spark.createDataFrame([(i, *x) for i, x in enumerate(rows)], "page_id long, url string, html string")
+    rules = spark.createDataFrame(url_rules.RULES, "rule string, verdict string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, url_rules.link_edges(pages), rules).collect()}
+    assert got == {0: "block", 1: "allow", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow"}
+    edges = {(r.url, r.same_as) for r in url_rules.link_edges(pages).collect()}
+    assert ("http://example.com/en/4", "http://example.com/de/x?a=1") in edges and ("https://d.com/5", "https://gone.net/y") in edges
+
+
 def test_license_scan(spark):
     rows = [(1, "x MIT license, apache License"), (2, "a\nreleased under this mit license today\nb"), (3, None),
             (4, "the general public\nlicense"), (5, "Licensed under CC BY-NC 4.0."), (6, "an apache; a license")]
