@@ -23,7 +23,9 @@ from blotter.llm.words import shingle_hashes, small_batches, word_hashes
 from blotter.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 32
+#: A long text keeps this share only, so a short one within it is found by what it has there.
+#: At a quarter, a passage of 30 words has nothing there in one of 1800 cases.
+KEPT_FRACTION = 1 / 4
 LEAST_KEPT = 16
 
 

@@ -152,6 +152,19 @@ def test_fingerprints(docs, by_id):
     assert fingerprints.containment(got[0], got[1]) < 0.1
 
 
+def test_fingerprints_find_short_texts_in_long_ones():
+    draw = np.random.default_rng(5)
+    whole, half = [], []
+    for _ in range(300):
+        long, other = (draw.integers(0, 1 << 63, n, dtype=np.uint64) for n in (5000, 30))
+        short = long[1000:1030]
+        kept = [fingerprints.keep_lowest(fingerprints.shingle_hashes(x, 5)) for x in (long, short, np.concatenate([long[:54], other[:24]]))]
+        whole.append(fingerprints.containment(kept[0], kept[1]))
+        half.append(fingerprints.containment(kept[0], kept[2]))
+    assert np.mean(np.array(whole) < 1) < 0.01
+    assert np.mean(half) == pytest.approx(50 / 74, abs=0.03) and np.std(half) < 0.15
+
+
 @pytest.mark.parametrize("ranges", [1, 5, 200])
 def test_next_text(docs, by_id, ranges):
     rows = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
