@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import posixpath
 import re
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution (partition coalescing and
 # skew-join splitting), a fixed session time zone, dynamic partition overwrite
@@ -70,6 +72,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(posixpath.join(shared_dir(spark), "lineage"))
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def releases_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Remove shuffle files within ``job`` as soon as the query that wrote them ends.
+
+    For jobs of many steps that each end in a checkpoint or a table, which would
+    otherwise keep the shuffles of all steps on disk until the driver collects
+    its garbage. The first argument of ``job`` is a DataFrame.
+    """
+    @functools.wraps(job)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = df.sparkSession.conf
+        before = conf.get(_CLEANUP, "false")
+        conf.set(_CLEANUP, "true")
+        try:
+            return job(df, *args, **kwargs)
+        finally:
+            conf.set(_CLEANUP, before)
+    return run
+
+
 def source_tag(path: str) -> str:
     """A short stable tag of an input path, to keep outputs of different inputs apart."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
