@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import ensure_checkpoint_dir
+from blotter.session import ensure_checkpoint_dir, releases_shuffles
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -24,6 +24,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .unionByName(least.select("a", F.col("least").alias("b"))).distinct())
 
 
+@releases_shuffles
 def connected_components(edges: DataFrame) -> DataFrame:
     """Columns ``node`` and ``component``, the smallest node that can be reached.
 

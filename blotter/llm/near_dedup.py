@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from blotter.llm.components import connected_components
 from blotter.llm.words import mix64, shingle_hashes, small_batches, word_hashes
-from blotter.session import ensure_checkpoint_dir
+from blotter.session import ensure_checkpoint_dir, releases_shuffles
 from blotter.sources.tables import table_path
 
 CHUNKS, CHUNK_VALUES, CHUNK_ERRORS = 10, 5, 1
@@ -108,6 +108,7 @@ def _confirm(shingle_words: int, percent: int):
     return confirm
 
 
+@releases_shuffles
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per id: ``id_col``, ``n_shingles`` and ``component_id``.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.llm.skew import join_by_demand
-from blotter.session import ensure_checkpoint_dir
+from blotter.session import ensure_checkpoint_dir, releases_shuffles
 
 #: Parts of the tree with no more nodes than this are added up in one task.
 PART_NODES = 20_000
@@ -131,11 +131,10 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Dat
     ``nodes`` has for every node its name (``NODE``), that of the node above
     (``UP``), its ``depth``, the ``weight`` of its subtree, and ``conv``, whose
     path passes through it. ``paths`` has a row for each conv and depth with the
-    node there and the one above. There is one root.
+    node there and the one above. The root is the node 0, 0.
     """
     columns = nodes.columns
-    root = nodes.where("depth = 0").select(*(F.col(a).alias(b) for a, b in zip(NODE, TOP)))
-    rest = nodes.join(F.broadcast(root)).withColumns({f"add_{v}": F.lit(0).cast("long") for v in values}).checkpoint()
+    rest = nodes.withColumns({c: F.lit(0).cast("long") for c in [*TOP, *(f"add_{v}" for v in values)]}).checkpoint()
     parts_done, settled = [], []
     while True:
         # At most one part for every PART_NODES nodes is large, so these tables are small beside the nodes.
@@ -179,6 +178,7 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Dat
     return out
 
 
+@releases_shuffles
 def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None, conv_col: str = "conv_id",
                       turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row for every distinct sequence of first turns, the empty one included.
