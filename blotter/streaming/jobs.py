@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import evaluate as EV
+from blotter.operators import line_models as LM
 from blotter.operators import naive_bayes as NB
 from blotter.operators.incidents import combine_incidents
 from blotter.plans.models import fit_naive_bayes, labelled_records
@@ -159,6 +160,63 @@ def score_payloads_with_saved_model(spark: SparkSession, tables_dir: str) -> Dat
                      "line_id bigint, position int, Category string, predicted string", compute)
 
 
+MODEL_TABLES = {
+    "classes": "line_id bigint, label int, Category string, n_c bigint",
+    "naive_bayes_weights": "line_id bigint, term string, w array<double>",
+    "naive_bayes_summary": "line_id bigint, K int, V bigint, priors array<double>, labels array<string>",
+    "logistic_weights": "line_id bigint, term string, w array<double>",
+    "logistic_summary": "line_id bigint, K int, V bigint, priors array<double>, labels array<string>",
+    "forests": "line_id bigint, tree int, node int, term string, least int, shares array<double>",
+}
+
+
+def batch_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Train three text classifiers on each line's records alone; return their tables and quality.
+
+    The tables of ``MODEL_TABLES`` hold the fitted models by line_id, and
+    ``quality`` is the result of :func:`stream_batch_analysis`. Every micro-batch
+    trains the models of all its lines in a few grouped jobs; a repeated
+    micro-batch replaces its own.
+    """
+    def fn(batch, epoch_id, hold):
+        rows = hold(BA.labelled(hold(PL.ingest_records(batch))))
+        lines = hold(BA.eligible_lines(rows).where("n_train_classes >= 2").select("line_id", "batch_size"))
+        rows = hold(rows.join(lines, "line_id", "left_semi"))
+        train, test = rows.where("is_train"), rows.where("NOT is_train")
+        bayes, logistic, forests = fit_naive_bayes(rows, 1.0, BA.LINE), LM.fit_logistic(train), hold(LM.fit_forests(train))
+        tables = {"classes": hold(bayes.classes), "forests": forests}
+        for name, model in (("naive_bayes", bayes), ("logistic", logistic)):
+            model.weights, model.summary = hold(model.weights), hold(model.summary)
+            tables |= {f"{name}_weights": model.weights, f"{name}_summary": model.summary}
+        predicted = [(name, NB.predict(model, test, "key", "terms").select("line_id", "key", "predicted"))
+                     for name, model in (("naive_bayes", bayes), ("logistic_regression", logistic))]
+        predicted.append(("random_forest", LM.predict_forests(forests, tables["classes"], test, "key")))
+        scored = None
+        for name, found in predicted:
+            found = found.withColumn("model", F.lit(name))
+            scored = found if scored is None else scored.unionByName(found)
+        pair = tables["classes"].groupBy("line_id").agg(*(
+            F.max(F.when(F.col("label") == label, F.col("Category"))).alias(name)
+            for label, name in ((0, "first_class"), (1, "second_class"))))
+        scored = hold(scored.join(test.select("line_id", "key", "Category"), ["line_id", "key"]).join(pair, "line_id"))
+        quality = EV.metric_rows(scored, "first_class", "second_class", ["line_id", "model"])
+        return tables | {"quality": quality.join(lines, "line_id").select("line_id", "batch_size", "model", "metric", "value")}
+
+    outputs = MODEL_TABLES | {"quality": "line_id bigint, batch_size bigint, model string, metric string, value double"}
+    return run_payload_job(spark, tables_dir, "batch_models", fn, {name: _schema(ddl) for name, ddl in outputs.items()})
+
+
+def stream_batch_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line, the quality of naive Bayes, logistic regression and a random forest trained on it alone.
+
+    Columns: line_id, batch_size, model, metric and value. Metrics are measured
+    on the line's held-out records: weighted_f1, accuracy, and precision, recall
+    and f1 of the second most frequent training class against the first. Lines
+    without test records or with fewer than two training classes are skipped.
+    """
+    return batch_models(spark, tables_dir)["quality"]
+
+
 def stream_batch_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line: naive Bayes retrained on the line's records, saved, and judged on those held out.
 

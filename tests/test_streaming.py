@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import line_models as LM
+from blotter.operators import naive_bayes as NB
 from blotter.operators.naive_bayes import NaiveBayesModel
 from blotter.plans import payloads as P
 from blotter.session import latest_version, model_dir
@@ -122,6 +124,26 @@ def test_naive_bayes_report_agrees_with_metrics_and_saves_models(spark, sf0001):
     assert {r["line_id"] for r in lines} == {r["line_id"] for r in rows}
 
 
+def test_batch_models(spark, sf0001):
+    tables = J.batch_models(spark, sf0001)
+    rows = J.stream_batch_analysis(spark, sf0001).collect()
+    assert len(rows) == len({(r["line_id"], r["model"], r["metric"]) for r in rows})
+    assert all(r["value"] is None or 0.0 <= r["value"] <= 1.0 for r in rows)
+    lines = {r["line_id"] for r in rows}
+    assert len(rows) == 15 * len(lines) > 0
+    bayes = {(r["line_id"], r["metric"]): r["value"] for r in J.stream_batch_naive_bayes_report(spark, sf0001).collect()}
+    assert bayes == pytest.approx({(r["line_id"], r["metric"]): r["value"] for r in rows if r["model"] == "naive_bayes"})
+    # The saved models predict what was measured.
+    test = BA.labelled(J.payload_ingest(spark, sf0001)).where("NOT is_train").where(F.col("line_id").isin(lines))
+    logistic = NaiveBayesModel(["line_id"], 0.0, tables["classes"], tables["logistic_weights"], tables["logistic_summary"])
+    for model, pred in (("logistic_regression", NB.predict(logistic, test, "key", "terms")),
+                        ("random_forest", LM.predict_forests(tables["forests"], tables["classes"], test, "key"))):
+        right = pred.join(test, ["line_id", "key"]).groupBy("line_id").agg(F.avg(F.expr("if(predicted = Category, 1, 0)")).alias("a"))
+        want = {r["line_id"]: r["value"] for r in rows if r["model"] == model and r["metric"] == "accuracy"}
+        assert {r["line_id"]: r["a"] for r in right.collect()} == pytest.approx(want)
+        assert sum(want.values()) / len(want) > 0.25
+
+
 def test_failed_batch_is_rewritten_once_on_restart(spark, odd):
     root = stream_dir(spark, "flaky_ingest", table_path(odd, "payload_lines"))
     calls = {"n": 0}
