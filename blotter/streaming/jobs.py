@@ -22,7 +22,8 @@ from blotter.plans.tuning import NAIVE_BAYES_SMOOTHING, smoothing_sweep
 from blotter.session import latest_version, model_dir, new_version
 from blotter.sources import payloads as PL
 from blotter.streaming import batch_analysis as BA
-from blotter.streaming.runner import run_payload_job
+from blotter.streaming.progressive import learned_counts, progressive_quality
+from blotter.streaming.runner import run_payload_job, stream_dir
 from blotter.sources.tables import distinct_records, read_incident_log
 
 S = T.StringType()
@@ -217,6 +218,24 @@ def stream_batch_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_models(spark, tables_dir)["quality"]
 
 
+def stream_progressive_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line, how well a classifier that has learned from all earlier lines predicts its records.
+
+    Columns: line_id, n_seen (records learned from), n_records, accuracy and
+    weighted_f1. Lines are taken by line_id, whatever order they arrive in. What
+    each line teaches is stored once, across restarts; the results of a run are a
+    table of their own with one row for each line.
+    """
+    def fn(batch, epoch_id, hold):
+        return {"learned": learned_counts(BA.labelled(PL.ingest_records(batch)))}
+
+    schema = _schema("line_id bigint, Category string, terms array<string>, n_rows bigint")
+    learned = run_payload_job(spark, tables_dir, "progressive_naive_bayes", fn, {"learned": schema})["learned"]
+    path = new_version(stream_dir(spark, "progressive_naive_bayes_quality", tables_dir))
+    progressive_quality(learned).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_batch_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line: naive Bayes retrained on the line's records, saved, and judged on those held out.
 
