@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.session import job_dir, new_version, source_tag
+from blotter.session import job_dir, source_tag
 from blotter.sources import metrics_store as MS
 from blotter.sources.tables import read_batch_metrics
 
 
 def batch_metrics_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the run metrics in long form partitioned by run; return the stored table."""
-    path = new_version(job_dir(spark, "batch_metrics", source_tag(tables_dir)))
+    """Store the run metrics in long form, partitioned by run, in one table; return this table."""
+    path = job_dir(spark, "run_metrics", source_tag(tables_dir))
     MS.write_runs(MS.to_long(read_batch_metrics(spark, tables_dir)), path)
     return MS.read_runs(spark, path)
 

@@ -6,10 +6,16 @@ replaced, so a retried or repeated write leaves exactly one copy of each run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.sources.tables import METRIC_COLUMNS
+from blotter.session import ensure_checkpoint_dir
+from blotter.sources.tables import METRIC_COLUMNS, path_exists
+
+COLUMNS = ["run_id", "recorded_at", "batch_size", "model", "metric", "value"]
 
 
 def to_long(metrics: DataFrame) -> DataFrame:
@@ -24,18 +30,29 @@ def to_long(metrics: DataFrame) -> DataFrame:
 
 
 def write_runs(long_metrics: DataFrame, path: str) -> None:
-    """Store long metrics partitioned by ``run_id``, replacing only the runs written.
+    """Bring the table at ``path``, partitioned by ``run_id``, to the state of ``long_metrics``.
 
-    Rows are first gathered by run (nine rows each), so every run folder
-    receives a single file.
+    Only runs that are missing or differ are written, each in place of its old
+    copy. So a repeated write leaves all files as they are, and a write after a
+    broken one completes it. Rows are first gathered by run (nine rows each), so
+    every run folder receives a single file.
     """
+    spark = long_metrics.sparkSession
+    if path_exists(spark, path):
+        ensure_checkpoint_dir(spark)
+        new, old = long_metrics.alias("new"), read_runs(spark, path).alias("old")
+        same = reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in COLUMNS))
+        changed = new.join(old, same, "left_anti").select("run_id").distinct()
+        # The table is read to the end before any of it is replaced.
+        long_metrics = long_metrics.join(changed, "run_id", "left_semi").checkpoint()
     (long_metrics.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
 
 
-def read_runs(spark, path: str) -> DataFrame:
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """The stored long metrics."""
-    return spark.read.parquet(path).select("run_id", "recorded_at", "batch_size", "model", "metric", "value")
+    schema = "recorded_at timestamp_ntz, batch_size bigint, model string, metric string, value double, run_id bigint"
+    return spark.read.schema(schema).parquet(path).select(COLUMNS)
 
 
 def by_batch_size(long_metrics: DataFrame) -> DataFrame:
