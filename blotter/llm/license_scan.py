@@ -13,6 +13,7 @@ filter), and must have enough of the template's words left from the shared one o
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,18 +27,25 @@ from blotter.sources.tables import table_path
 #: Two or three words that name a license wherever they stand in this order.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Usual notices of common licenses, with a label for each.
+#: Usual notices of common licenses, with a label for each. Words in parentheses
+#: tell a license from others and must stand together, in this order.
 TEMPLATES = [
-    ("mit", "released under the mit license"),
+    ("mit", "released under the (mit license)"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("apache", "licensed under the (apache license) version 2 0"),
+    ("gpl", "this work is licensed under the (gnu general public license) version 3"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the (gnu general public license)"),
+    ("cc-by-nc", "licensed under (cc by nc) 4 0"),
+    ("cc-by-nd", "licensed under (cc by nd) 4 0"),
+    ("cc-by-sa", "licensed under (cc by sa) 4 0"),
+    ("cc-by", "licensed under (cc by) 4 0"),
+    ("cc-by-nc", "this work is licensed under a (creative commons attribution noncommercial) 4 0 international license"),
+    ("cc-by-nd", "this work is licensed under a (creative commons attribution noderivatives) 4 0 international license"),
+    ("cc-by-sa", "this work is licensed under a (creative commons attribution sharealike) 4 0 international license"),
+    ("cc-by", "this work is licensed under a (creative commons attribution) 4 0 international license"),
+    ("bsd", "released under the (bsd license)"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl", "this source code form is subject to the terms of the (mozilla public license) v 2 0"),
 ]
 
 #: The least length of a window; windows overlap by half.
@@ -55,6 +63,14 @@ def hash_text(text: str) -> np.ndarray:
     return word_hashes(pa.array([text], pa.string()), ALPHANUMERIC)[0]
 
 
+def _places(words: np.ndarray, begins: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Where the words of ``phrase`` stand together within one text."""
+    at = np.flatnonzero(words[:max(0, len(words) - len(phrase) + 1)] == phrase[0])
+    for i in range(1, len(phrase)):
+        at = at[words[at + i] == phrase[i]]
+    return at[at + len(phrase) <= begins[np.searchsorted(begins, at, side="right")]]
+
+
 def _blocks(words: np.ndarray, begins: np.ndarray, starts: np.ndarray, breaks: np.ndarray,
             vocabulary: np.ndarray, length: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """For each block with a word of ``vocabulary``: text, first word, words, their places in ``vocabulary``."""
@@ -91,8 +107,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     last_word (the smallest and largest of these places), base_labels, labels
     (with those of templates), score (the highest containment of a template, 1
     where a phrase stands) and blocks: start, n_words, label and containment of
-    every block that holds at least ``threshold`` of a template's words. Words are
-    runs of letters and digits, with A-Z in lower case. A null text is empty.
+    every block that holds at least ``threshold`` of a template's words, and those in
+    parentheses together. Words are runs of letters and digits, with A-Z in lower
+    case. A null text is empty.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -120,49 +137,54 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rare = np.array(sorted({word for word, *_ in prefixes}), np.int64)
     named = [(hash_words(phrase.split(), ALPHANUMERIC), label) for phrase, label in phrases.items()]
 
+    marks = {number: hash_text(mark[1]) for number, (_, text) in enumerate(templates) if (mark := re.search(r"\((.+?)\)", text))}
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             words, begins, blocks = _scan(batch, vocabulary, length)
             rows = [{"id": i, "n_words": int(n), "places": [], "labels": set(), "blocks": []}
                     for i, n in zip(batch.column(0).to_pylist(), np.diff(begins))]
             for phrase, label in named:
-                at = np.flatnonzero(words[:max(0, len(words) - len(phrase) + 1)] == phrase[0])
-                for i in range(1, len(phrase)):
-                    at = at[words[at + i] == phrase[i]]
-                of = np.searchsorted(begins, at, side="right") - 1
-                inside = at + len(phrase) <= begins[of + 1]
-                for text, place in zip(of[inside], at[inside]):
+                at = _places(words, begins, phrase)
+                for text, place in zip(np.searchsorted(begins, at, side="right") - 1, at):
                     rows[text]["places"].append(int(place - begins[text]))
                     rows[text]["labels"].add(label)
+            told = [(number, len(phrase), _places(words, begins, phrase)) for number, phrase in marks.items()]
             for text, first, n, places in blocks:
                 ranks = np.sort(rank[places])
                 if np.isin(ranks, rare).any():
-                    rows[text]["blocks"].append({"start": first, "n_words": n, "words": ranks.tolist()})
+                    start = begins[text] + first
+                    inside = [number for number, size, at in told
+                              if np.searchsorted(at, start) < np.searchsorted(at, start + n - size, side="right")]
+                    rows[text]["blocks"].append({"start": first, "n_words": n, "words": ranks.tolist(), "marks": inside})
             table = {"id": batch.column(0), "n_words": pa.array([r["n_words"] for r in rows], pa.int64()),
                      "n_base": pa.array([len(r["places"]) for r in rows], pa.int64()),
                      "first_word": pa.array([min(r["places"], default=None) for r in rows], pa.int64()),
                      "last_word": pa.array([max(r["places"], default=None) for r in rows], pa.int64()),
                      "base": pa.array([sorted(r["labels"]) for r in rows], pa.list_(pa.string())),
                      "blocks": pa.array([r["blocks"] for r in rows], pa.list_(pa.struct(
-                         [("start", pa.int64()), ("n_words", pa.int64()), ("words", pa.list_(pa.int64()))])))}
+                         [("start", pa.int64()), ("n_words", pa.int64()), ("words", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])))}
             yield pa.RecordBatch.from_pydict(table)
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = texts.mapInArrow(read, f"id {kind}, n_words long, n_base long, first_word long, last_word long, base array<string>, "
-                                  "blocks array<struct<start: long, n_words: long, words: array<long>>>")
+                                  "blocks array<struct<start: long, n_words: long, words: array<long>, marks: array<long>>>")
     index = F.broadcast(spark.createDataFrame(
-        [(word, position, number, templates[number][0], ordered[number].tolist(), needed[number]) for word, number, position in prefixes],
-        "word long, position int, template int, label string, template_words array<long>, needed int"))
+        [(word, position, number, templates[number][0], ordered[number].tolist(), needed[number], number in marks)
+         for word, number, position in prefixes],
+        "word long, position int, template long, label string, template_words array<long>, needed int, marked boolean"))
     candidates = (rows.where("size(blocks) > 0").select("id", F.explode("blocks").alias("block"))
                   .select("id", "block", F.explode("block.words").alias("word"))
                   .join(index, "word")
-                  .where("size(block.words) >= needed AND size(template_words) - position >= needed"))
+                  .where("size(block.words) >= needed AND size(template_words) - position >= needed")
+                  .where("NOT marked OR array_contains(block.marks, template)"))
     shared = F.size(F.array_intersect("block.words", "template_words"))
-    # Each block gets the label of the template that it holds most of.
+    # Each block gets the label of the template of which it holds the most words: terms of a
+    # license that are added to those of another make a longer notice.
     met = (candidates.where(shared >= F.col("needed"))
-           .select("id", "block", "label", (shared / F.size("template_words")).alias("containment"))
+           .select("id", "block", "label", shared.alias("shared"), (shared / F.size("template_words")).alias("containment"))
            .groupBy("id", "block.start", "block.n_words")
-           .agg(F.max(F.struct("containment", "label")).alias("best"))
+           .agg(F.max(F.struct("shared", "containment", "label")).alias("best"))
            .groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
                "start", "n_words", "best.label", "best.containment"))).alias("met")))
     labels = F.array_sort(F.array_distinct(F.concat("base", F.coalesce(F.col("met.label"), F.array()))))
