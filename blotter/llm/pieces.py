@@ -28,7 +28,7 @@ from blotter.llm.words import mix64, small_batches
 from blotter.sources.tables import table_path
 
 _BATCH_CHARS = 500_000
-_LONGEST_RUN = 48  # longer runs without a space are cut, which bounds a lattice
+_RESCALE = 16  # characters after which path weights are scaled anew, so that they never vanish
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_WEIGHT = 1e-5
 
@@ -139,11 +139,6 @@ def sample_pieces(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary) ->
     opens[begins[:-1][np.diff(begins) > 0]] = True
     starts = np.flatnonzero(opens)
     lengths = np.diff(np.append(starts, len(chars)))
-    if lengths.max() > _LONGEST_RUN:
-        parts = -(-lengths // _LONGEST_RUN)
-        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + within * _LONGEST_RUN
-        lengths = np.diff(np.append(starts, len(chars)))
     hashes = _Hashes(chars)
     _, first, word_of = np.unique(hashes.of(starts, lengths), return_index=True, return_inverse=True)
 
@@ -165,13 +160,18 @@ def sample_pieces(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary) ->
     alone = np.flatnonzero(weights[0] == 0)
     ids[0, alone], weights[0, alone] = vocabulary.size + chars[place[alone]].astype(np.int32), _BYTE_WEIGHT
 
-    # Forward: the total weight of all paths to the end of each character.
+    # Forward: the total weight of all paths to the end of each character. Draws compare
+    # the pieces that end at one character only, so a word's recent sums may be scaled.
     total = np.empty(len(place))
     for i, words in enumerate(reach):
         here = slice(base[i], base[i + 1])
         for n in range(1, min(i, longest) + 1):
             weights[n - 1, here] *= total[base[i - n]:base[i - n] + words]
         total[here] = weights[:, here].sum(axis=0)
+        if i % _RESCALE == _RESCALE - 1:
+            scale = total[here].copy()
+            for recent in base[max(0, i - longest + 1):i + 1]:
+                total[recent:recent + words] /= scale
     for n in range(1, longest):
         weights[n] += weights[n - 1]
     reached = np.ascontiguousarray(weights.T)
