@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 #: At a quarter, a passage of 30 words has nothing there in one of 1800 cases.
 KEPT_FRACTION = 1 / 4
 LEAST_KEPT = 16
+#: About so much text is put in order by one task at a time.
+RANGE_BYTES = 8 << 20
 
 
 def keep_lowest(shingles: np.ndarray, fraction: float = KEPT_FRACTION) -> np.ndarray:
@@ -113,13 +115,14 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the fingerprint of each document tells it from an edited copy and from another text.
 
     The edited copy has its last half replaced by the beginning of the next
-    document, in descending order of doc_id. Columns: doc_id, n_chars,
+    document, in descending order of doc_id. A null text is empty, and rows with a
+    null doc_id are left out. Columns: doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next,
     the :func:`containment` of the edited copy and of the next document.
     """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).where("id IS NOT NULL")
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1, 2):

@@ -24,8 +24,13 @@ from blotter.sources.tables import table_path
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``, one for each."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The rows of ``docs`` whose doc_id is in ``kept``; rows that are equal in all columns count once.
+
+    Different rows under one doc_id stay or go together, and rows without a doc_id go.
+    """
+    marked = docs.withColumn("equal_rows", F.xxhash64(*docs.columns))
+    return (marked.join(kept.select("doc_id"), "doc_id", "left_semi")
+            .dropDuplicates(["doc_id", "equal_rows"]).select(docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
