@@ -167,7 +167,7 @@ MODEL_TABLES = {
     "naive_bayes_summary": "line_id bigint, K int, V bigint, priors array<double>, labels array<string>",
     "logistic_weights": "line_id bigint, term string, w array<double>",
     "logistic_summary": "line_id bigint, K int, V bigint, priors array<double>, labels array<string>",
-    "forests": "line_id bigint, tree int, node int, term string, least int, shares array<double>",
+    "forests": "line_id bigint, tree int, node int, term string, least int, labels array<int>, shares array<double>",
 }
 
 
@@ -180,9 +180,9 @@ def batch_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     micro-batch replaces its own.
     """
     def fn(batch, epoch_id, hold):
-        rows = hold(BA.labelled(hold(PL.ingest_records(batch))))
+        rows = hold(BA.labelled(PL.ingest_records(batch)).drop("Descript"))
         lines = hold(BA.eligible_lines(rows).where("n_train_classes >= 2").select("line_id", "batch_size"))
-        rows = hold(rows.join(lines, "line_id", "left_semi"))
+        rows = rows.join(lines, "line_id", "left_semi")
         train, test = rows.where("is_train"), rows.where("NOT is_train")
         bayes, logistic, forests = fit_naive_bayes(rows, 1.0, BA.LINE), LM.fit_logistic(train), hold(LM.fit_forests(train))
         tables = {"classes": hold(bayes.classes), "forests": forests}
