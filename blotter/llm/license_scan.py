@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,13 +150,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 for text, place in zip(np.searchsorted(begins, at, side="right") - 1, at):
                     rows[text]["places"].append(int(place - begins[text]))
                     rows[text]["labels"].add(label)
-            told = [(number, len(phrase), _places(words, begins, phrase)) for number, phrase in marks.items()]
+            told = [(number, len(phrase), at) for number, phrase in marks.items()
+                    if (at := _places(words, begins, phrase).tolist())]
             for text, first, n, places in blocks:
                 ranks = np.sort(rank[places])
                 if np.isin(ranks, rare).any():
-                    start = begins[text] + first
+                    start = int(begins[text]) + first
                     inside = [number for number, size, at in told
-                              if np.searchsorted(at, start) < np.searchsorted(at, start + n - size, side="right")]
+                              if bisect_left(at, start) < bisect_right(at, start + n - size)]
                     rows[text]["blocks"].append({"start": first, "n_words": n, "words": ranks.tolist(), "marks": inside})
             table = {"id": batch.column(0), "n_words": pa.array([r["n_words"] for r in rows], pa.int64()),
                      "n_base": pa.array([len(r["places"]) for r in rows], pa.int64()),
