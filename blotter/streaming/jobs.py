@@ -19,7 +19,7 @@ from blotter.operators import naive_bayes as NB
 from blotter.operators.incidents import combine_incidents
 from blotter.plans.models import fit_naive_bayes, labelled_records
 from blotter.plans.tuning import NAIVE_BAYES_SMOOTHING, smoothing_sweep
-from blotter.session import latest_version, model_dir, new_version
+from blotter.session import ensure_checkpoint_dir, latest_version, model_dir, new_version
 from blotter.sources import payloads as PL
 from blotter.streaming import batch_analysis as BA
 from blotter.streaming.progressive import learned_counts, progressive_quality
@@ -180,26 +180,28 @@ def batch_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     micro-batch replaces its own.
     """
     def fn(batch, epoch_id, hold):
-        rows = hold(BA.labelled(PL.ingest_records(batch)).drop("Descript"))
-        lines = hold(BA.eligible_lines(rows).where("n_train_classes >= 2").select("line_id", "batch_size"))
+        # Checkpoints keep the plans of the many steps short, and with them the driver's memory.
+        ensure_checkpoint_dir(spark)
+        rows = BA.labelled(PL.ingest_records(batch)).drop("Descript").checkpoint()
+        lines = BA.eligible_lines(rows).where("n_train_classes >= 2").select("line_id", "batch_size").checkpoint()
         rows = rows.join(lines, "line_id", "left_semi")
         train, test = rows.where("is_train"), rows.where("NOT is_train")
-        bayes, logistic, forests = fit_naive_bayes(rows, 1.0, BA.LINE), LM.fit_logistic(train), hold(LM.fit_forests(train))
-        tables = {"classes": hold(bayes.classes), "forests": forests}
+        bayes, logistic, forests = fit_naive_bayes(rows, 1.0, BA.LINE), LM.fit_logistic(train), LM.fit_forests(train).checkpoint()
+        tables = {"classes": bayes.classes.checkpoint(), "forests": forests}
         for name, model in (("naive_bayes", bayes), ("logistic", logistic)):
-            model.weights, model.summary = hold(model.weights), hold(model.summary)
+            model.weights, model.summary = model.weights.checkpoint(), model.summary.checkpoint()
             tables |= {f"{name}_weights": model.weights, f"{name}_summary": model.summary}
         predicted = [(name, NB.predict(model, test, "key", "terms").select("line_id", "key", "predicted"))
                      for name, model in (("naive_bayes", bayes), ("logistic_regression", logistic))]
         predicted.append(("random_forest", LM.predict_forests(forests, tables["classes"], test, "key")))
         scored = None
         for name, found in predicted:
-            found = found.withColumn("model", F.lit(name))
+            found = found.withColumn("model", F.lit(name)).checkpoint()
             scored = found if scored is None else scored.unionByName(found)
         pair = tables["classes"].groupBy("line_id").agg(*(
             F.max(F.when(F.col("label") == label, F.col("Category"))).alias(name)
             for label, name in ((0, "first_class"), (1, "second_class"))))
-        scored = hold(scored.join(test.select("line_id", "key", "Category"), ["line_id", "key"]).join(pair, "line_id"))
+        scored = scored.join(test.select("line_id", "key", "Category"), ["line_id", "key"]).join(pair, "line_id").checkpoint()
         quality = EV.metric_rows(scored, "first_class", "second_class", ["line_id", "model"])
         return tables | {"quality": quality.join(lines, "line_id").select("line_id", "batch_size", "model", "metric", "value")}
 
