@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,32 +71,39 @@ def _places(words: np.ndarray, begins: np.ndarray, phrase: np.ndarray) -> np.nda
     return at[at + len(phrase) <= begins[np.searchsorted(begins, at, side="right")]]
 
 
-def _blocks(words: np.ndarray, begins: np.ndarray, starts: np.ndarray, breaks: np.ndarray,
-            vocabulary: np.ndarray, length: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """For each block with a word of ``vocabulary``: text, first word, words, their places in ``vocabulary``."""
-    found = np.searchsorted(vocabulary, words)
-    found[found == len(vocabulary)] = 0
-    known = np.flatnonzero(vocabulary[found] == words)
-    lines = np.unique(np.concatenate([begins, np.searchsorted(starts, breaks)]))
-    line_of = np.repeat(np.arange(len(lines) - 1), np.diff(lines))
-    for edges in (lines, np.unique(begins)):
-        part = np.searchsorted(edges, known, side="right") - 1
-        for i in np.split(known, np.flatnonzero(np.diff(part)) + 1) if len(known) else []:
-            start, end = (int(x) for x in edges[np.searchsorted(edges, i[0], side="right") - 1:][:2])
-            text = int(np.searchsorted(begins, i[0], side="right")) - 1
-            for a in range(start, max(start + 1, end - length // 2), length // 2):
-                b = min(a + length, end)
-                if edges is not lines and line_of[a] == line_of[b - 1]:
-                    continue  # the blocks of that line hold it
-                inside = i[np.searchsorted(i, a):np.searchsorted(i, b)]
-                if len(inside):
-                    yield text, a - int(begins[text]), b - a, np.unique(found[inside])
-
-
-def _scan(batch: pa.RecordBatch, vocabulary: np.ndarray, length: int):
-    words, begins, starts = word_hashes(batch.column(1), ALPHANUMERIC, positions=True)
-    breaks = np.flatnonzero(text_bytes(batch.column(1))[0] == 0x0A)
-    return words, begins, _blocks(words, begins, starts, breaks, vocabulary, length)
+def _windows(edges: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of overlapping windows over each part; ``edges`` are where parts begin, and the end."""
+    half = length // 2
+    each = np.maximum(1, -(-(np.diff(edges) - half) // half))
+    first = np.repeat(edges[:-1], each) + half * _count_up(each)
+    return first, np.minimum(first + length, np.repeat(edges[1:], each))
+
+
+def _count_up(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and on for each group of these sizes."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+class _Blocks:
+    """All blocks of a batch of texts: where they begin and end, and the known words that each holds."""
+
+    def __init__(self, texts: pa.Array, vocabulary: np.ndarray, rank: np.ndarray, length: int):
+        self.words, self.begins, starts = word_hashes(texts, ALPHANUMERIC, positions=True)
+        breaks = np.flatnonzero(text_bytes(texts)[0] == 0x0A)
+        lines = np.unique(np.concatenate([self.begins, np.searchsorted(starts, breaks)]))
+        first, end = _windows(lines, length)
+        over, over_end = _windows(np.unique(self.begins), length)
+        # A window within one line adds nothing to the blocks of that line.
+        crosses = np.searchsorted(lines, over, side="right") < np.searchsorted(lines, over_end - 1, side="right")
+        self.first, self.end = np.append(first, over[crosses]), np.append(end, over_end[crosses])
+
+        place = np.minimum(np.searchsorted(vocabulary, self.words), len(vocabulary) - 1)
+        known = np.flatnonzero(vocabulary[place] == self.words)
+        low, high = np.searchsorted(known, self.first), np.searchsorted(known, self.end)
+        inside = known[np.repeat(low, high - low) + _count_up(high - low)]
+        held = np.unique(np.repeat(np.arange(len(low)), high - low) * len(vocabulary) + rank[place[inside]])
+        #: Block and word of every distinct word in a block, in the order of ``rank``.
+        self.block, self.word = np.divmod(held, len(vocabulary))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
@@ -119,11 +125,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     vocabulary = np.unique(np.concatenate(sets))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vocabulary), np.int64)
+        total, as_is = np.zeros(len(vocabulary), np.int64), np.arange(len(vocabulary))
         for batch in small_batches(batches, 1):
-            for *_, places in _scan(batch, vocabulary, length)[2]:
-                total[places] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "blocks"])
+            total += np.bincount(_Blocks(batch.column(1), vocabulary, as_is, length).word, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(as_is), pa.array(total)], ["word", "blocks"])
 
     # One row for each word of the templates, whatever the size of the corpus.
     frequency = {r.word: r.blocks for r in texts.select("id", "text").mapInArrow(count, "word long, blocks long")
@@ -132,69 +137,75 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rank = np.empty(len(vocabulary), np.int64)
     rank[order] = np.arange(len(vocabulary))
     ordered = [np.sort(rank[np.searchsorted(vocabulary, x)]) for x in sets]
-    needed = [math.ceil(threshold * len(x) - 1e-9) for x in ordered]
-    prefixes = [(int(word), number, position) for number, (x, n) in enumerate(zip(ordered, needed))
-                for position, word in enumerate(x[:len(x) - n + 1])]
-    rare = np.array(sorted({word for word, *_ in prefixes}), np.int64)
+    sizes = np.array([len(x) for x in ordered])
+    needed = np.array([math.ceil(threshold * n - 1e-9) for n in sizes])
+    holds = np.zeros((len(sets), len(vocabulary)), bool)
+    for number, x in enumerate(ordered):
+        holds[number, x] = True
+    # The index: word, template and the word's position in it, for the rare beginning of each template.
+    index = np.array(sorted((word, number, position) for number, x in enumerate(ordered)
+                            for position, word in enumerate(x[:len(x) - needed[number] + 1])), np.int64).reshape(-1, 3).T
     named = [(hash_words(phrase.split(), ALPHANUMERIC), label) for phrase, label in phrases.items()]
-
     marks = {number: hash_text(mark[1]) for number, (_, text) in enumerate(templates) if (mark := re.search(r"\((.+?)\)", text))}
 
+    def meet(blocks: _Blocks) -> Iterator[tuple[int, int, int]]:
+        """Block, template, and number of shared words of every pair that meets the threshold."""
+        n_known = np.bincount(blocks.block, minlength=len(blocks.first))
+        opens = np.cumsum(n_known) - n_known
+        low, high = (np.searchsorted(index[0], blocks.word, side=side) for side in ("left", "right"))
+        at = np.repeat(np.arange(len(low)), high - low)
+        entry = np.repeat(low, high - low) + _count_up(high - low)
+        # Words come in order, so the first one found of each pair is the rarest that both share.
+        pairs, found = np.unique(blocks.block[at] * len(sets) + index[1][entry], return_index=True)
+        block, template = np.divmod(pairs, len(sets))
+        left_in_block = n_known[block] - (at[found] - opens[block])
+        left_in_template = sizes[template] - index[2][entry[found]]
+        possible = np.minimum(left_in_block, left_in_template) >= needed[template]
+        for number, phrase in marks.items():
+            mine = np.flatnonzero(possible & (template == number))
+            if len(mine):
+                places = _places(blocks.words, blocks.begins, phrase)
+                possible[mine] = (np.searchsorted(places, blocks.first[block[mine]])
+                                  < np.searchsorted(places, blocks.end[block[mine]] - len(phrase), side="right"))
+        for i, number in zip(block[possible].tolist(), template[possible].tolist()):
+            shared = int(holds[number, blocks.word[opens[i]:opens[i] + n_known[i]]].sum())
+            if shared >= needed[number]:
+                yield i, number, shared
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            words, begins, blocks = _scan(batch, vocabulary, length)
-            rows = [{"id": i, "n_words": int(n), "places": [], "labels": set(), "blocks": []}
-                    for i, n in zip(batch.column(0).to_pylist(), np.diff(begins))]
+            blocks = _Blocks(batch.column(1), vocabulary, rank, length)
+            begins = blocks.begins
+            places, base, met = ([[] for _ in range(batch.num_rows)] for _ in range(3))
             for phrase, label in named:
-                at = _places(words, begins, phrase)
+                at = _places(blocks.words, begins, phrase)
                 for text, place in zip(np.searchsorted(begins, at, side="right") - 1, at):
-                    rows[text]["places"].append(int(place - begins[text]))
-                    rows[text]["labels"].add(label)
-            told = [(number, len(phrase), at) for number, phrase in marks.items()
-                    if (at := _places(words, begins, phrase).tolist())]
-            for text, first, n, places in blocks:
-                ranks = np.sort(rank[places])
-                if np.isin(ranks, rare).any():
-                    start = int(begins[text]) + first
-                    inside = [number for number, size, at in told
-                              if bisect_left(at, start) < bisect_right(at, start + n - size)]
-                    rows[text]["blocks"].append({"start": first, "n_words": n, "words": ranks.tolist(), "marks": inside})
-            table = {"id": batch.column(0), "n_words": pa.array([r["n_words"] for r in rows], pa.int64()),
-                     "n_base": pa.array([len(r["places"]) for r in rows], pa.int64()),
-                     "first_word": pa.array([min(r["places"], default=None) for r in rows], pa.int64()),
-                     "last_word": pa.array([max(r["places"], default=None) for r in rows], pa.int64()),
-                     "base": pa.array([sorted(r["labels"]) for r in rows], pa.list_(pa.string())),
-                     "blocks": pa.array([r["blocks"] for r in rows], pa.list_(pa.struct(
-                         [("start", pa.int64()), ("n_words", pa.int64()), ("words", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])))}
-            yield pa.RecordBatch.from_pydict(table)
+                    places[text].append(int(place - begins[text]))
+                    base[text].append(label)
+            # Each block gets the label of the template of which it holds the most words: terms of a
+            # license that are added to those of another make a longer notice.
+            best: dict[int, tuple[int, float, str]] = {}
+            for i, number, shared in meet(blocks):
+                best[i] = max(best.get(i, (0, 0.0, "")), (shared, shared / int(sizes[number]), templates[number][0]))
+            for i, (_, share, label) in best.items():
+                text = int(np.searchsorted(begins, blocks.first[i], side="right")) - 1
+                met[text].append({"start": int(blocks.first[i] - begins[text]), "n_words": int(blocks.end[i] - blocks.first[i]),
+                                  "label": label, "containment": share})
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(np.diff(begins)), pa.array([len(x) for x in places], pa.int64()),
+                pa.array([min(x, default=None) for x in places], pa.int64()),
+                pa.array([max(x, default=None) for x in places], pa.int64()),
+                pa.array([",".join(sorted(set(x))) for x in base], pa.string()),
+                pa.array([",".join(sorted({*x, *(m["label"] for m in y)})) for x, y in zip(base, met)], pa.string()),
+                pa.array([1.0 if x else max((m["containment"] for m in y), default=0.0) for x, y in zip(places, met)], pa.float64()),
+                pa.array([sorted(x, key=lambda m: (m["start"], m["n_words"])) for x in met], pa.list_(pa.struct(
+                    [("start", pa.int64()), ("n_words", pa.int64()), ("label", pa.string()), ("containment", pa.float64())])))],
+                [id_col, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "blocks"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = texts.mapInArrow(read, f"id {kind}, n_words long, n_base long, first_word long, last_word long, base array<string>, "
-                                  "blocks array<struct<start: long, n_words: long, words: array<long>, marks: array<long>>>")
-    index = F.broadcast(spark.createDataFrame(
-        [(word, position, number, templates[number][0], ordered[number].tolist(), needed[number], number in marks)
-         for word, number, position in prefixes],
-        "word long, position int, template long, label string, template_words array<long>, needed int, marked boolean"))
-    candidates = (rows.where("size(blocks) > 0").select("id", F.explode("blocks").alias("block"))
-                  .select("id", "block", F.explode("block.words").alias("word"))
-                  .join(index, "word")
-                  .where("size(block.words) >= needed AND size(template_words) - position >= needed")
-                  .where("NOT marked OR array_contains(block.marks, template)"))
-    shared = F.size(F.array_intersect("block.words", "template_words"))
-    # Each block gets the label of the template of which it holds the most words: terms of a
-    # license that are added to those of another make a longer notice.
-    met = (candidates.where(shared >= F.col("needed"))
-           .select("id", "block", "label", shared.alias("shared"), (shared / F.size("template_words")).alias("containment"))
-           .groupBy("id", "block.start", "block.n_words")
-           .agg(F.max(F.struct("shared", "containment", "label")).alias("best"))
-           .groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
-               "start", "n_words", "best.label", "best.containment"))).alias("met")))
-    labels = F.array_sort(F.array_distinct(F.concat("base", F.coalesce(F.col("met.label"), F.array()))))
-    return rows.drop("blocks").join(met, "id", "left").select(
-        F.col("id").alias(id_col), "n_words", "n_base", "first_word", "last_word",
-        F.array_join("base", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("met.containment"), F.lit(0.0))).alias("score"),
-        F.coalesce("met", F.array()).alias("blocks"))
+    return texts.mapInArrow(read, f"`{id_col}` {kind}, n_words long, n_base long, first_word long, last_word long, "
+                                  "base_labels string, labels string, score double, "
+                                  "blocks array<struct<start: long, n_words: long, label: string, containment: double>>")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
