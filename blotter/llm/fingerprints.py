@@ -140,3 +140,28 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_next_text(texts, ranges).mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double")
+
+
+def compare_texts(rows: DataFrame, text_col: str, other_cols: list[str]) -> DataFrame:
+    """Replace texts by their fingerprints and tell how much of ``text_col`` is in each of ``other_cols``.
+
+    Each text column becomes its fingerprint, as text. For each of ``other_cols`` a column
+    ``near_<name>`` follows with the :func:`containment` of the two, from 0 to 1. All other
+    columns stay. A null text is empty; two empty texts are alike.
+    """
+    texts = [text_col, *other_cols]
+    carried = [name for name in rows.columns if name not in texts]
+    fields = [rows.schema[name] for name in carried]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = range(len(carried), len(carried) + len(texts))
+        for batch in small_batches(batches, *places):
+            own, *others = (_fingerprints(batch.column(i)) for i in places)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(carried)], *(pa.array(map(as_text, x), pa.string()) for x in (own, *others)),
+                 *(pa.array(map(containment, own, x), pa.float64()) for x in others)],
+                [*carried, *texts, *(f"near_{name}" for name in other_cols)])
+
+    return rows.select(*carried, *(F.col(name).cast("string").alias(name) for name in texts)).mapInArrow(run, T.StructType(
+        [*fields, *(T.StructField(name, T.StringType()) for name in texts),
+         *(T.StructField(f"near_{name}", T.DoubleType()) for name in other_cols)]))
