@@ -13,8 +13,8 @@ from blotter.operators import evaluate as EV
 from blotter.operators import naive_bayes as NB
 from blotter.operators import text_features as TF
 from blotter.operators import text_prep as TP
-from blotter.plans.text import TRAIN_VOCABULARY_SQL, _LABELLED_SQL
-from blotter.session import model_dir, new_version
+from blotter.plans.text import LABELLED_VOCABULARY_SQL, TRAIN_VOCABULARY_SQL, _LABELLED_SQL
+from blotter.session import ensure_checkpoint_dir, model_dir, new_version
 from blotter.sources.tables import distinct_records, read_incident_log
 
 
@@ -63,11 +63,11 @@ def naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return naive_bayes_scored(spark, tables_dir).select("record_id", "Category", "predicted")
 
 
-def _nb_sql(smoothing: float = 1.0) -> str:
+def _nb_sql(smoothing: float = 1.0, vocabulary: str = TRAIN_VOCABULARY_SQL) -> str:
     s = repr(float(smoothing))
     return f"""
 WITH lab AS ({_LABELLED_SQL}),
-vocab AS ({TRAIN_VOCABULARY_SQL}),
+vocab AS ({vocabulary}),
 cls AS (SELECT Category, row_number() OVER (ORDER BY count(*) DESC, Category) - 1 AS label, count(*) AS n_c
         FROM lab WHERE is_train GROUP BY Category),
 kn AS (SELECT count(*) AS K, sum(n_c) AS N FROM cls),
@@ -113,8 +113,9 @@ def weighted_f1_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EV.weighted_f1_accuracy(naive_bayes_predictions(spark, tables_dir))
 
 
-WEIGHTED_F1_ACCURACY_SQL = f"""
-WITH s AS ({NAIVE_BAYES_PREDICTIONS_SQL}),
+def _weighted_f1_sql(predictions: str) -> str:
+    return f"""
+WITH s AS ({predictions}),
 c AS (SELECT Category AS t, predicted AS p, count(*) AS cnt FROM s GROUP BY ALL),
 tr AS (SELECT t AS class, sum(cnt) AS n_true, sum(CASE WHEN t = p THEN cnt ELSE 0 END) AS correct FROM c GROUP BY t),
 pr AS (SELECT p AS class, sum(cnt) AS n_pred FROM c GROUP BY p),
@@ -126,6 +127,35 @@ FROM m
 """
 
 
+WEIGHTED_F1_ACCURACY_SQL = _weighted_f1_sql(NAIVE_BAYES_PREDICTIONS_SQL)
+
+
+def vocabulary_fit_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much a vocabulary fitted on all records flatters naive Bayes on the test records.
+
+    One row for the vocabulary of the training records (``train``) and one for that of
+    training and test records together (``all``). Class and term counts come from the
+    training records in both, so only the choice of terms differs.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = labelled_records(spark, tables_dir).checkpoint()
+    train, test = rows.where("is_train"), rows.where("NOT is_train")
+
+    def quality(fit_on: str, records: DataFrame) -> DataFrame:
+        model = NB.fit(train, "terms", TF.vocabulary(records, "terms").select("term", "term_index"))
+        scored = test.select("record_id", "Category").join(NB.predict(model, test, "record_id", "terms"), "record_id")
+        return EV.weighted_f1_accuracy(scored).select(
+            F.lit(fit_on).alias("fit_on"), F.lit(model.summary.first()["V"]).cast("long").alias("n_terms"), "weighted_f1", "accuracy")
+
+    return quality("train", train).unionByName(quality("all", rows))
+
+
+VOCABULARY_FIT_COMPARISON_SQL = " UNION ALL ".join(f"""
+SELECT '{fit_on}' AS fit_on, (SELECT count(*) FROM ({vocabulary})) AS n_terms, weighted_f1, accuracy
+FROM ({_weighted_f1_sql(_nb_sql(1.0, vocabulary))})
+""" for fit_on, vocabulary in (("train", TRAIN_VOCABULARY_SQL), ("all", LABELLED_VOCABULARY_SQL)))
+
+
 def pair_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TP, TN, FP, FN between the two most frequent training classes."""
     c0, c1 = _pair_classes(spark, tables_dir)

@@ -123,6 +123,8 @@ SELECT Category, row_number() OVER (ORDER BY count(*) DESC, Category) - 1 AS lab
 FROM ({_LABELLED_SQL}) WHERE is_train GROUP BY Category
 """
 TRAIN_VOCABULARY_SQL = _vocab_sql(f"SELECT record_id, terms FROM ({_LABELLED_SQL}) WHERE is_train")
+#: The same over training and test records together.
+LABELLED_VOCABULARY_SQL = _vocab_sql(f"SELECT record_id, terms FROM ({_LABELLED_SQL})")
 
 COUNT_TEXT_FEATURES_SQL = f"""
 WITH a AS ({_count_arrays_sql(f"SELECT record_id, terms, is_train, Category FROM ({_LABELLED_SQL})",

@@ -10,7 +10,8 @@ from blotter.plans import models as M
 from tests.compare import assert_same
 
 EXACT = ["naive_bayes_predictions", "weighted_f1_accuracy", "pair_confusion",
-         "pair_precision_recall_f1", "class_precision_recall_f1", "prediction_distribution"]
+         "pair_precision_recall_f1", "class_precision_recall_f1", "prediction_distribution",
+         "vocabulary_fit_comparison"]
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -57,6 +58,13 @@ def test_report_laws_and_saved_models(spark, sf0001):
         "logistic_regression", "naive_bayes", "random_forest"}
 
 
+def test_vocabulary_of_all_records_knows_more_terms(spark, sf0001):
+    rows = {r["fit_on"]: r for r in M.vocabulary_fit_comparison(spark, sf0001).collect()}
+    plain = M.weighted_f1_accuracy(spark, sf0001).first()
+    assert rows["all"]["n_terms"] > rows["train"]["n_terms"] > 0
+    assert (rows["train"]["weighted_f1"], rows["train"]["accuracy"]) == pytest.approx((plain["weighted_f1"], plain["accuracy"]))
+
+
 def test_logistic_laws(spark, sf0001):
     pred = M.logistic_counts_model(spark, sf0001)
     assert pred.where((F.col("probability") <= 0) | (F.col("probability") > 1)).count() == 0
