@@ -165,12 +165,15 @@ def test_fingerprints_find_short_texts_in_long_ones():
     assert np.mean(half) == pytest.approx(50 / 74, abs=0.03) and np.std(half) < 0.15
 
 
-@pytest.mark.parametrize("ranges", [1, 5, 200])
-def test_next_text(docs, by_id, ranges):
-    rows = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    ids = sorted(by_id, reverse=True)
-    got = {r.id: r.next_text for r in fingerprints.with_next_text(rows, ranges).collect()}
-    assert got == {a: by_id[b] for a, b in zip(ids, ids[1:] + ids[:1])}
+def test_texts_compared_by_fingerprint(spark):
+    long = " ".join(f"w{i}" for i in range(4000))
+    rows = [(1, long, " ".join(long.split()[100:400]), "other words that are in none of them"), (2, None, "", "a"), (3, "A b", "a B", None)]
+    got = fingerprints.compare_texts(spark.createDataFrame(rows, "near long, text string, part string, other string"), "text", ["part", "other"])
+    assert got.columns == ["near", "text", "part", "other", "near_part", "near_other"]
+    one, two, three = sorted(got.collect())
+    assert (one.near_part, one.near_other) == (1, 0) and len(one.text) > len(one.part) > 0
+    assert (two.text, two.near_part, two.near_other) == ("", 1, 0)
+    assert three.text == three.part and (three.near_part, three.near_other) == (1, 0)
 
 
 def test_languages_use_their_origin(spark):
@@ -269,6 +272,6 @@ def test_empty_tables(spark, docs):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert license_scan.scan_licenses(empty).count() == 0
     assert ngram_lm.score_texts(empty, "false").count() == 0
-    assert fingerprints.with_next_text(empty.select(F.col("doc_id").alias("id"), "text"), 3).count() == 0
+    assert fingerprints.compare_texts(empty, "text", []).count() == 0
     assert url_rules.judge_urls(pages, url_rules.link_edges(pages), spark.createDataFrame(
         url_rules.RULES, "rule string, verdict string")).count() == 0
