@@ -143,3 +143,14 @@ def test_numbers_are_trimmed_of_all_white_space(spark):
     from blotter.sources import payloads
     df = spark.createDataFrame([("\t 1.5\r\n",), ("\u00a02\u2003",), ("1 5",), ("",)], "t string")
     assert [r[0] for r in df.select(payloads.to_number(F.col("t"))).collect()] == [1.5, 2.0, None, None]
+
+
+def test_only_rejected_records_become_rows(spark):
+    # Made-up payload: 300 good records and one with a single value.
+    nine = {f"feature{i}": "x" for i in range(9)}
+    payload = json.dumps({str(i): nine for i in range(300)} | {"300": {"feature0": "x"}})
+    lines = spark.createDataFrame([(1, payload), (2, None)], "line_id long, payload string")
+    rejected = PL.rejects(lines)
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    rows = {r.line_id: r for r in rejected.collect()}
+    assert rows[1][1:] == (300, "wrong_width", 1, payload) and rows[2][1:] == (None, "bad_line", None, None)

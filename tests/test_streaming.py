@@ -162,3 +162,15 @@ def test_failed_batch_is_rewritten_once_on_restart(spark, odd):
     out = run_payload_job(spark, odd, "flaky_ingest", flaky, {"records": J.RECORDS})["records"]
     want = PL.ingest_records(read_payload_lines(spark, odd))
     assert _rows(out) == _rows(want)
+
+
+def test_stream_reads_few_long_lines_at_a_time(spark, odd):
+    key, seen = "spark.sql.parquet.columnarReaderBatchSize", []
+    before = spark.conf.get(key)
+
+    def fn(batch, epoch_id, hold):
+        seen.append(batch.sparkSession.conf.get(key))
+        return {"lines": batch.select("line_id")}
+    lines = run_payload_job(spark, odd, "few_lines", fn, {"lines": J._schema("line_id bigint")})["lines"]
+    assert lines.count() == read_payload_lines(spark, odd).count()
+    assert set(seen) == {"32"} and spark.conf.get(key) == before
