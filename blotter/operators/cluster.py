@@ -1,7 +1,9 @@
 """Spatial clustering of incident locations.
 
-Full-batch k-means is MLlib's (k-means|| start, Lloyd iterations run until
-no centre moves). Mini-batch k-means draws all of its small per-step samples
+Full-batch k-means starts as MLlib's (k-means|| start and the first Lloyd
+iterations) over the distinct places, each weighted by its points. It then
+goes on until no point changes its centre; places far from any border can't
+change while centres move little, so most iterations touch only the others. Mini-batch k-means draws all of its small per-step samples
 in one bounded top-k pass and updates the k centres on the driver; every
 point is then assigned on the executors. Per-group k-means (one model per
 stream batch, each batch bounded in size) runs each group's iterations in one
@@ -66,7 +68,11 @@ def assign(points: DataFrame, x: str, y: str, centres: list[tuple[int, float, fl
         points = points.crossJoin(centres.toDF("_centres"))
         near = nearest(F.col(x), F.col(y), F.col("_centres"))
     else:
-        near = nearest(F.col(x), F.col(y), centre_literal(centres))
+        centres = sorted(centres)
+        d2 = F.array(*[_dist2(F.col(x), F.col(y), F.lit(float(cx)), F.lit(float(cy))) for _, cx, cy in centres])
+        ids = F.array(*[F.lit(int(i)) for i, _, _ in centres])
+        near = F.struct(F.element_at(ids, F.array_position(d2, F.array_min(d2)).cast("int")).alias("cluster"),
+                        F.array_min(d2).alias("d2"))
     return (points.withColumn("_near", near)
             .withColumn("cluster", F.col("_near")["cluster"])
             .withColumn("distance", F.sqrt(F.col("_near")["d2"])).drop("_near", "_centres"))
@@ -92,25 +98,99 @@ def _finish(assigned: DataFrame, x: str, y: str, group_cols: list[str],
     return Clustering(out, centres, centres.select(*group_cols, "cluster", "n"))
 
 
-def kmeans(points: DataFrame, x: str, y: str, k: int, seed: int = 0, max_iter: int = 300) -> Clustering:
+def count_places(points: DataFrame, x: str, y: str, weight: str | None = None) -> DataFrame:
+    """(x, y, n): the distinct places and how many points each has, or their summed ``weight``."""
+    return points.groupBy(x, y).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n"))
+
+
+def kmeans(points: DataFrame, x: str, y: str, k: int, seed: int = 0, max_iter: int = 20,
+           weight: str | None = None) -> Clustering:
     """Full-batch k-means, run to convergence; empty centres are dropped.
 
-    MLlib does up to ``max_iter`` iterations; if centres still move then, more
-    follow from where it stopped until no point changes its centre.
+    MLlib does up to ``max_iter`` iterations; more follow from where it stopped
+    until no point changes its centre. A row counts as ``weight`` points if given.
+    """
+    places = count_places(points, x, y, weight).persist()
+    try:
+        vec = VectorAssembler(inputCols=[x, y], outputCol="_xy").transform(places)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_xy",
+                       predictionCol="cluster", weightCol="n").fit(vec)
+        centres, n = _settle(places.toDF("x", "y", "n"), np.array(model.clusterCenters(), dtype=float))
+    finally:
+        places.unpersist()
+    found = [(i, float(cx), float(cy), int(m)) for i, ((cx, cy), m) in enumerate(zip(centres[n > 0], n[n > 0]))]
+    table = points.sparkSession.createDataFrame(found, "cluster int, center_x double, center_y double, n long")
+    assigned = assign(points, x, y, [row[:3] for row in found]).drop("distance")
+    return Clustering(assigned, table, table.select("cluster", "n"))
+
+
+# So many places next to a border between clusters are brought to the driver at most.
+BORDER_PLACES = 200_000
+
+
+def _settle(places: DataFrame, centres: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd iterations over places (x, y, n) until none changes its centre: centres and their points.
+
+    A place whose second nearest centre is farther than its nearest by a gap keeps
+    its centre as long as no centre has moved by half the gap. Each pass over all
+    places sums up those with a wide gap by centre; iterations then need only the
+    at most ``most`` others, until a centre has moved too far for that.
     """
-    vec = VectorAssembler(inputCols=[x, y], outputCol="_xy").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_xy",
-                   predictionCol="cluster").fit(vec)
-    if model.summary.numIter < max_iter:
-        return _finish(model.transform(vec).drop("_xy"), x, y, [])
-    centres = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
+    most = BORDER_PLACES if most is None else most
+    k, few = len(centres), places.count() <= most
     while True:
-        assigned = assign(points, x, y, centres).drop("distance")
-        means = {r[0]: (r[1], r[2]) for r in assigned.groupBy("cluster").agg(F.avg(x), F.avg(y)).collect()}
-        centres = [(i, *means.get(i, (cx, cy))) for i, cx, cy in centres]
-        now = nearest(F.col(x), F.col(y), centre_literal(centres))["cluster"]
-        if assigned.where(F.col("cluster") != now).isEmpty():
-            return _finish(assigned, x, y, [])
+        near = places.mapInPandas(_gaps(centres), "x double, y double, n long, cluster int, gap double")
+        gap = float("inf") if few else _widest_gap(near, most)
+        inner_n, inner_sum = np.zeros(k), np.zeros((k, 2))
+        if not few:
+            for c, n, sx, sy in (near.where(F.col("gap") > gap).groupBy("cluster")
+                                 .agg(F.sum("n"), F.sum(F.col("n") * F.col("x")), F.sum(F.col("n") * F.col("y"))).collect()):
+                inner_n[c], inner_sum[c] = n, (sx, sy)
+        border = near.where(F.col("gap") <= gap).select("x", "y", "n", "cluster").toArrow()
+        x, y, n, label = (border[name].to_numpy() for name in border.column_names)
+        began = centres
+        while True:
+            total = inner_n + np.bincount(label, n, k)
+            sums = inner_sum + np.stack([np.bincount(label, n * x, k), np.bincount(label, n * y, k)], axis=1)
+            new = np.where(total[:, None] > 0, sums / np.maximum(total, 1)[:, None], centres)
+            still = np.abs(new - centres).max() <= 1e-12 * np.abs(new).max()
+            centres = new
+            if still:
+                return centres, total
+            if np.sqrt(((centres - began) ** 2).sum(axis=1)).max() >= gap / 2:
+                break
+            best, now = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int64)
+            for i, (cx, cy) in enumerate(centres):
+                d2 = (x - cx) ** 2 + (y - cy) ** 2
+                closer = d2 < best
+                best[closer], now[closer] = d2[closer], i
+            if np.array_equal(now, label):
+                return centres, total
+            label = now
+
+
+def _gaps(centres: np.ndarray):
+    """For ``mapInPandas``: each place's nearest centre and how much farther the second nearest is."""
+    def measure(batches):
+        for pdf in batches:
+            d2 = np.full((len(pdf), len(centres) + 1), np.inf)
+            for i, (cx, cy) in enumerate(centres):
+                d2[:, i] = (pdf["x"] - cx) ** 2 + (pdf["y"] - cy) ** 2
+            two = np.sqrt(np.partition(d2, 1, axis=1)[:, :2])
+            yield pdf.assign(cluster=d2.argmin(axis=1).astype("int32"), gap=two[:, 1] - two[:, 0])
+    return measure
+
+
+def _widest_gap(near: DataFrame, most: int) -> float:
+    """The widest gap, to an eighth of a power of two, that at most ``most`` places stay within; below 0 if none."""
+    step = F.coalesce(F.floor(F.log2("gap") * 8), F.lit(-10_000))
+    gap, seen = -1.0, 0
+    for power, n in sorted(near.groupBy(step).agg(F.count(F.lit(1))).collect()):
+        seen += n
+        if seen > most:
+            break
+        gap = 2.0 ** ((power + 1) / 8) * (1 - 1e-9)
+    return gap
 
 
 def minibatch_kmeans(points: DataFrame, x: str, y: str, key: str, k: int, batch_size: int,

@@ -71,3 +71,20 @@ def test_grouped_kmeans_laws_and_few_points(spark):
 def test_two_distinct_points_give_two_centres(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 1.0, 1.0)], "record_id long, X double, Y double")
     assert C.kmeans(df, "X", "Y", 39).centres.count() == 2
+
+
+def test_few_places_near_borders_reach_the_driver(spark):
+    rng = np.random.default_rng(1)
+    points = np.round(rng.normal(size=(20_000, 2)), 3)
+    places = C.count_places(spark.createDataFrame(points.tolist(), "X double, Y double"), "X", "Y").toDF("x", "y", "n")
+    centres, n = C._settle(places, points[:12].copy(), most=2_000)
+    whole, m = C._settle(places, points[:12].copy())
+    assert np.allclose(centres, whole, atol=1e-9) and np.array_equal(n, m) and n.sum() == len(points)
+    nearest = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([points[nearest == c].mean(axis=0) for c in range(12)], centres, atol=1e-9)
+
+
+def test_weights_count_as_points(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 3), (1.0, 0.0, 1), (9.0, 9.0, 2)], "X double, Y double, n long")
+    rows = C.kmeans(df, "X", "Y", 2, weight="n").centres.collect()
+    assert sorted((r.center_x, r.n) for r in rows) == [(0.25, 4), (9.0, 2)]
