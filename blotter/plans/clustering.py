@@ -56,21 +56,30 @@ def _sweep(results: list[tuple[str, int, C.Clustering]]) -> DataFrame:
     return out
 
 
+def _places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct places of the located records with their number of records, kept for several fits."""
+    return C.count_places(located(spark, tables_dir), "X", "Y").persist()
+
+
 def cluster_count_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster sizes of k-means with 10, 20 and 30 clusters (seed 0)."""
-    pts = located(spark, tables_dir).persist()
-    return _sweep([("k", k, C.kmeans(pts, "X", "Y", k, seed=0)) for k in (10, 20, 30)])
+    places = _places(spark, tables_dir)
+    out = _sweep([("k", k, C.kmeans(places, "X", "Y", k, seed=0, weight="n")) for k in (10, 20, 30)])
+    places.unpersist()
+    return out
 
 
 def cluster_seed_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster sizes of 39-cluster k-means started from seeds 0 to 4."""
-    pts = located(spark, tables_dir).persist()
-    return _sweep([("seed", s, C.kmeans(pts, "X", "Y", K, seed=s)) for s in range(5)])
+    places = _places(spark, tables_dir)
+    out = _sweep([("seed", s, C.kmeans(places, "X", "Y", K, seed=s, weight="n")) for s in range(5)])
+    places.unpersist()
+    return out
 
 
 def minibatch_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster sizes of 39-cluster mini-batch k-means with 1 to 5 points per step."""
-    pts = located(spark, tables_dir).persist()
+    pts = located(spark, tables_dir).select("record_id", "X", "Y").persist()
     return _sweep([("batch_size", b, C.minibatch_kmeans(pts, "X", "Y", "record_id", K, b, seed=0))
                    for b in range(1, 6)])
 
