@@ -7,6 +7,7 @@ import pytest
 
 from blotter.operators import cluster as C
 from blotter.plans import clustering as J
+from blotter.session import job_dir, source_tag
 from tests.compare import assert_same
 
 
@@ -88,3 +89,10 @@ def test_weights_count_as_points(spark):
     df = spark.createDataFrame([(0.0, 0.0, 3), (1.0, 0.0, 1), (9.0, 9.0, 2)], "X double, Y double, n long")
     rows = C.kmeans(df, "X", "Y", 2, weight="n").centres.collect()
     assert sorted((r.center_x, r.n) for r in rows) == [(0.25, 4), (9.0, 2)]
+
+
+def test_clustering_writes_the_sizes_of_its_clusters(spark, sf0001):
+    counted = dict(J.location_clustering(spark, sf0001).groupBy("cluster").count().collect())
+    folder = job_dir(spark, "location_clustering", source_tag(sf0001))
+    sizes = dict(spark.read.parquet(f"{folder}/*/sizes").distinct().collect())
+    assert counted == sizes and sorted(sizes) == list(range(len(sizes)))
