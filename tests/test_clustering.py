@@ -96,3 +96,10 @@ def test_clustering_writes_the_sizes_of_its_clusters(spark, sf0001):
     folder = job_dir(spark, "location_clustering", source_tag(sf0001))
     sizes = dict(spark.read.parquet(f"{folder}/*/sizes").distinct().collect())
     assert counted == sizes and sorted(sizes) == list(range(len(sizes)))
+
+
+def test_cluster_count_sweep_counts_every_point(spark, sf0001):
+    rows = J.cluster_count_sweep(spark, sf0001).collect()
+    total = J.located(spark, sf0001).count()
+    assert {k: sum(r.n for r in rows if r.value == k) for k in (10, 20, 30)} == dict.fromkeys((10, 20, 30), total)
+    assert all(r.n > 0 and r.cluster < r.value for r in rows)
