@@ -103,3 +103,9 @@ def test_cluster_count_sweep_counts_every_point(spark, sf0001):
     total = J.located(spark, sf0001).count()
     assert {k: sum(r.n for r in rows if r.value == k) for k in (10, 20, 30)} == dict.fromkeys((10, 20, 30), total)
     assert all(r.n > 0 and r.cluster < r.value for r in rows)
+
+
+def test_centres_are_the_means_of_all_their_points(spark, sf0001):
+    rows, pts = J.location_kmeans(spark, sf0001).collect(), J.located(spark, sf0001)
+    x, y = pts.agg({"X": "sum", "Y": "sum"}).select("sum(X)", "sum(Y)").first()
+    assert np.allclose([sum(r.n * r.center_x for r in rows), sum(r.n * r.center_y for r in rows)], [x, y], rtol=1e-9)
