@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from blotter.operators import text_prep as TP
 from blotter.plans import models as M
 from blotter.plans import tuning as T
 from tests.compare import assert_same
@@ -48,3 +49,12 @@ def test_logistic_cross_validation_laws(spark, sf0001):
     assert best["avg_weighted_f1"] == max(r["avg_weighted_f1"] for r in rows)
     assert best["test_weighted_f1"] is not None
     assert all(r["test_weighted_f1"] is None for r in rows if not r["is_best"])
+
+
+def test_sweeps_share_texts_that_count_every_record(spark):
+    rows = spark.range(2000).select(
+        F.col("id").alias("record_id"), (F.col("id") % 10 < 7).alias("is_train"), F.lit("THEFT").alias("Category"),
+        F.array(F.lit("petty"), F.lit("theft")).alias("terms"))
+    texts = TP.distinct_texts(rows, ["is_train"])
+    assert texts.count() <= 2 * TP.TEXT_PARTS
+    assert dict(texts.groupBy("is_train").agg(F.sum("n_rows")).collect()) == {True: 1400, False: 600}
