@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import functions as F
 
 from blotter.operators import text_prep as TP
@@ -58,3 +60,15 @@ def test_sweeps_share_texts_that_count_every_record(spark):
     texts = TP.distinct_texts(rows, ["is_train"])
     assert texts.count() <= 2 * TP.TEXT_PARTS
     assert dict(texts.groupBy("is_train").agg(F.sum("n_rows")).collect()) == {True: 1400, False: 600}
+
+
+def test_sweep_fits_several_values_at_a_time(spark, sf0001, monkeypatch):
+    """Each of two fits waits until the other has begun."""
+    together, fit = threading.Barrier(2, timeout=120), T.CL.fit
+
+    def wait_and_fit(*args, **params):
+        together.wait()
+        return fit(*args, **params)
+
+    monkeypatch.setattr(T.CL, "fit", wait_and_fit)
+    assert T.sweep(T.prepared(spark, sf0001), "random_forest", "maxDepth", [0, 1], numTrees=2).count() == 2
