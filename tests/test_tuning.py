@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import text_prep as TP
@@ -72,3 +73,10 @@ def test_sweep_fits_several_values_at_a_time(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(T.CL, "fit", wait_and_fit)
     assert T.sweep(T.prepared(spark, sf0001), "random_forest", "maxDepth", [0, 1], numTrees=2).count() == 2
+
+
+def test_smoothing_values_share_one_vocabulary(spark, sf0001, monkeypatch):
+    made, vocabulary = [], M.TF.vocabulary
+    monkeypatch.setattr(M.TF, "vocabulary", lambda *args, **kwargs: made.append(1) or vocabulary(*args, **kwargs))
+    assert T.smoothing_sweep(M.labelled_records(spark, sf0001), [0.0, 1.0]).count() == 2
+    assert len(made) == 1
