@@ -80,3 +80,16 @@ def test_smoothing_values_share_one_vocabulary(spark, sf0001, monkeypatch):
     monkeypatch.setattr(M.TF, "vocabulary", lambda *args, **kwargs: made.append(1) or vocabulary(*args, **kwargs))
     assert T.smoothing_sweep(M.labelled_records(spark, sf0001), [0.0, 1.0]).count() == 2
     assert len(made) == 1
+
+
+def test_logistic_folds_hold_each_text_once(spark, sf0001, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, train):
+        raise Seen(train.count(), train.select("fold", "Category", "terms").distinct().count())
+
+    monkeypatch.setattr(T.CrossValidator, "fit", fit)
+    with pytest.raises(Seen) as seen:
+        T.logistic_cross_validation(spark, sf0001)
+    assert seen.value.args[0] == seen.value.args[1]
