@@ -139,7 +139,7 @@ def _settle(places: DataFrame, centres: np.ndarray, most: int | None = None) ->
     most = BORDER_PLACES if most is None else most
     k, few = len(centres), places.count() <= most
     while True:
-        near = places.mapInPandas(_gaps(centres), "x double, y double, n long, cluster int, gap double")
+        near = places.mapInPandas(_gaps(centres), "x double, y double, n long, cluster int, gap double").persist()
         gap = float("inf") if few else _widest_gap(near, most)
         inner_n, inner_sum = np.zeros(k), np.zeros((k, 2))
         if not few:
@@ -147,6 +147,7 @@ def _settle(places: DataFrame, centres: np.ndarray, most: int | None = None) ->
                                  .agg(F.sum("n"), F.sum(F.col("n") * F.col("x")), F.sum(F.col("n") * F.col("y"))).collect()):
                 inner_n[c], inner_sum[c] = n, (sx, sy)
         border = near.where(F.col("gap") <= gap).select("x", "y", "n", "cluster").toArrow()
+        near.unpersist()
         x, y, n, label = (border[name].to_numpy() for name in border.column_names)
         began = centres
         while True:

@@ -109,3 +109,22 @@ def test_centres_are_the_means_of_all_their_points(spark, sf0001):
     rows, pts = J.location_kmeans(spark, sf0001).collect(), J.located(spark, sf0001)
     x, y = pts.agg({"X": "sum", "Y": "sum"}).select("sum(X)", "sum(Y)").first()
     assert np.allclose([sum(r.n * r.center_x for r in rows), sum(r.n * r.center_y for r in rows)], [x, y], rtol=1e-9)
+
+
+def test_each_pass_measures_every_place_once(spark, monkeypatch):
+    measured, passes, gaps = spark.sparkContext.accumulator(0), [], C._gaps
+
+    def counted(centres):
+        passes.append(1)
+        measure = gaps(centres)
+
+        def count(batches):
+            for places in measure(batches):
+                measured.add(len(places))
+                yield places
+        return count
+
+    monkeypatch.setattr(C, "_gaps", counted)
+    places = spark.range(900).selectExpr("CAST(id % 30 AS DOUBLE) AS x", "CAST(id DIV 30 AS DOUBLE) AS y", "1L AS n")
+    C._settle(places, np.array([[3.0, 4.0], [20.0, 9.0], [11.0, 25.0]]), most=200)
+    assert measured.value == 900 * len(passes)
