@@ -7,6 +7,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
 from blotter.operators import classify as CL
+from blotter.operators import text_features as TF
 from blotter.operators import text_prep as TP
 
 
@@ -35,3 +36,11 @@ def test_each_description_is_scored_once(spark):
     got = CL.score(pipeline, rows).select("record_id", "Descript", "predicted").collect()
     assert sorted(r.record_id for r in got) == list(range(30))
     assert {r.predicted for r in got} == {"3"}
+
+
+def test_terms_are_counted_in_one_pass(spark):
+    """The text is not searched again for each of its terms."""
+    docs = spark.createDataFrame([(["auto", "theft", "auto"], 2), (["theft"], 3), ([], 1), (None, 1)], "terms array<string>, n_rows long")
+    stats = TF.term_stats(docs, "terms", weight="n_rows")
+    assert {tuple(r) for r in stats.collect()} == {("auto", 2, 4), ("theft", 5, 5)}
+    assert "filter(" not in stats._jdf.queryExecution().optimizedPlan().toString()

@@ -71,3 +71,11 @@ def test_logistic_laws(spark, sf0001):
     top = M.most_confident_predictions(spark, sf0001).collect()
     probs = [r["probability"] for r in top]
     assert probs == sorted(probs, reverse=True) and len(top) <= 10
+
+
+def test_fitted_model_keeps_its_counts(spark, sf0001):
+    """Neither the vocabulary nor the counts are made again for each table of the model."""
+    model = M.fit_naive_bayes(M.labelled_records(spark, sf0001))
+    for table in (model.classes, model.weights, model.summary):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "Generate" not in plan and "parquet" not in plan
