@@ -174,3 +174,18 @@ def test_stream_reads_few_long_lines_at_a_time(spark, odd):
     lines = run_payload_job(spark, odd, "few_lines", fn, {"lines": J._schema("line_id bigint")})["lines"]
     assert lines.count() == read_payload_lines(spark, odd).count()
     assert set(seen) == {"32"} and spark.conf.get(key) == before
+
+
+def test_records_are_decoded_before_several_steps_read_them(spark, odd):
+    """The steps find the records in the cache and so don't decode the lines once each."""
+    def cached():
+        return {info.id() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo() if info.numCachedPartitions()}
+
+    before, found = cached(), []
+
+    def compute(records, lines, hold):
+        found.append(cached() - before)
+        return records.groupBy("line_id").count()
+
+    assert J._per_line(spark, odd, "decoded_once", "line_id bigint, count bigint", compute).count() > 0
+    assert found and all(found)
